@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Ship this module's task code by value, so executors need no install of it.
@@ -20,7 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _WHITESPACE = r"[\s\x1C-\x1F\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC, the one step Spark has no built-in for; Arrow-batched."""
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else t)

@@ -54,8 +54,10 @@ def assign_sessions(rows: DataFrame, key: str, time_col: str, gap_seconds: int,
         )
         .select(key, "_bucket", "_carry")
     )
+    # A RANGE frame makes rows with equal times peers, so the result does not
+    # depend on how ties happen to be ordered.
     running = F.max(F.when(F.col("_starts"), F.col("_t"))).over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     with_start = marked.join(carried, [key, "_bucket"]).withColumn("_session", F.coalesce(running, F.col("_carry")))
     return with_start.withColumn("session_start", F.timestamp_micros(F.col("_session"))).drop(
