@@ -29,15 +29,26 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("timestamp", "k
 
     Output: the record key, the ``keep`` columns, ``payload`` (decoded text),
     ``payload_kind`` ('empty', 'malformed' or 'object') and the six fields.
-    The JSON is parsed once per record; the struct is kept in its own
-    projection so the optimizer does not re-run the parser per field.
+
+    The JSON is parsed exactly once per record. The parse result leaves its
+    projection through ``inline(array(struct(...)))``: a filter on a parsed
+    field (or one Spark infers, such as ``size(errors) > 0`` for an
+    ``explode``) cannot be pushed below a generator, so the optimizer never
+    copies the parser into a filter. Filters on record columns such as
+    ``timestamp`` still reach the scan.
     """
-    decoded = messages.select(*RECORD_KEY, *keep, decode_utf8(F.col("value")).alias("payload"))
-    parsed = decoded.select("*", parse_ticket_struct(F.col("payload")).alias("_parsed"))
+    carried = (*RECORD_KEY, *keep)
+    decoded = messages.select(*carried, decode_utf8(F.col("value")).alias("payload"))
+    parsed = decoded.select(
+        F.inline(F.array(F.struct(
+            *[F.col(c) for c in carried], F.col("payload"),
+            parse_ticket_struct(F.col("payload")).alias("_parsed"),
+        )))
+    )
     kind = payload_kind(F.col("payload"), F.col("_parsed"))
     with_kind = parsed.select("*", kind.alias("payload_kind"))
     return with_kind.select(
-        *RECORD_KEY, *keep, "payload", "payload_kind",
+        *carried, "payload", "payload_kind",
         *ticket_fields(F.col("_parsed"), F.col("payload_kind")),
     )
 
