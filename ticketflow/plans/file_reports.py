@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketflow.operators import delivery, metrics, parse, versions
 from ticketflow.operators.encode import encode_tickets
+from ticketflow.model import TICKET_FIELDS
 from ticketflow.operators.enrich import enrich
 from ticketflow.sources import (
     read_routing_rules,
@@ -69,7 +70,9 @@ def latest_ticket_state(spark: SparkSession, root: str) -> DataFrame:
     parsed = parse.parse_messages(read_ticket_messages(spark, root), keep=("timestamp",))
     latest = versions.latest_versions(parsed)
     enriched = enrich(latest, read_routing_rules(spark, root), read_sla_rules(spark, root))
-    return enriched.drop("processed_at")
+    return enriched.select(
+        *TICKET_FIELDS, "support_team", "sla_hours", "versions", "last_partition", "last_offset"
+    )
 
 
 def distinct_ticket_metrics(spark: SparkSession, root: str) -> DataFrame:

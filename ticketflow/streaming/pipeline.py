@@ -81,8 +81,9 @@ def stop_all(queries: list[StreamingQuery]) -> None:
 def await_all(spark: SparkSession, queries: list[StreamingQuery], timeout_seconds: float | None = None) -> None:
     """Wait until every query ends; on the first failure stop the rest and raise it.
 
-    ``timeout_seconds`` bounds the wait for continuous runs; bounded runs
-    (``availableNow``) end by themselves.
+    Only the given queries are watched, so a failure of some unrelated query
+    of the session does not end this wait. ``timeout_seconds`` bounds the wait
+    for continuous runs; bounded runs (``availableNow``) end by themselves.
     """
     import time
 
@@ -91,24 +92,14 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery], timeout_second
     try:
         while pending:
             for query in list(pending):
-                error = query.exception()
-                if error is not None:
-                    raise error
-                if not query.isActive:
+                # Raises the query's own error if it failed.
+                if query.awaitTermination(0.5):
                     pending.remove(query)
-            if not pending:
-                break
             if deadline is not None and time.monotonic() >= deadline:
                 return
-            spark.streams.awaitAnyTermination(timeout=1)
-            spark.streams.resetTerminated()
     except BaseException:
         stop_all(queries)
         raise
-    for query in queries:
-        error = query.exception()
-        if error is not None:
-            raise error
 
 
 def run_processor(
