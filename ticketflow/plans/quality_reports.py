@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.model import RECORD_KEY, TICKET_FIELDS
+from pyspark.sql import types as T
+
+from ticketflow.model import ENRICHED_SCHEMA, MESSAGE_SCHEMA, RECORD_KEY, TICKET_FIELDS
 from ticketflow.operators import parse, quality
 from ticketflow.operators.enrich import enrich
 from ticketflow.session import new_run_folder
@@ -63,17 +65,30 @@ def write_quarantine_split(records: DataFrame, routing: DataFrame, sla: DataFram
     return output
 
 
+def _split_schema() -> T.StructType:
+    return T.StructType(
+        [f for f in MESSAGE_SCHEMA.fields if f.name in RECORD_KEY]
+        + list(ENRICHED_SCHEMA.fields)
+        + [
+            T.StructField("payload", T.StringType(), True),
+            T.StructField("errors", T.ArrayType(T.StringType(), True), True),
+            T.StructField("outcome", T.StringType(), True),
+        ]
+    )
+
+
 def read_valid_tickets(spark: SparkSession, output: str) -> DataFrame:
     """The enriched valid tickets of a split written by ``write_quarantine_split``."""
-    return spark.read.parquet(f"{output}/outcome=valid").select(
+    rows = spark.read.schema(_split_schema()).parquet(output)
+    return rows.where(F.col("outcome") == "valid").select(
         *RECORD_KEY, *TICKET_FIELDS, "support_team", "sla_hours", "processed_at"
     )
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The rejected records of a split, with payload and error codes."""
-    path = f"{output}/outcome=quarantine"
-    return spark.read.parquet(path).select(*RECORD_KEY, "payload", "errors")
+    rows = spark.read.schema(_split_schema()).parquet(output)
+    return rows.where(F.col("outcome") == "quarantine").select(*RECORD_KEY, "payload", "errors")
 
 
 def quarantine_ticket_messages(spark: SparkSession, root: str) -> DataFrame:

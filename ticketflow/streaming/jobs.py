@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketflow.model import RECORD_KEY, TICKET_FIELDS
+from pyspark.sql import types as T
+
+from ticketflow.model import ENRICHED_SCHEMA, MESSAGE_SCHEMA, RECORD_KEY, TICKET_FIELDS
 from ticketflow.operators.encode import encode_tickets
 from ticketflow.operators.enrich import enrich
 from ticketflow.operators.parse import parse_messages, with_event_times
@@ -21,6 +23,11 @@ from ticketflow.streaming import pipeline, sinks, stateful
 
 TOPIC_TABLE = "ticket_messages.parquet"
 
+ALERT_SCHEMA = T.StructType(
+    [f for f in MESSAGE_SCHEMA.fields if f.name in RECORD_KEY] + list(ENRICHED_SCHEMA.fields)
+)
+RECORD_SCHEMA = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in ("key", "value")])
+
 
 def topic_records(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic records stored under ``root``, as a stream."""
@@ -76,7 +83,7 @@ def urgent_ticket_alerts(spark: SparkSession, root: str) -> DataFrame:
                                trigger=pipeline.AVAILABLE_NOW)
     pipeline.await_all(spark, [query])
     path, _ = sinks.sink_paths(output, "urgent_alerts")
-    return spark.read.parquet(path).select(*RECORD_KEY, *TICKET_FIELDS, "support_team", "sla_hours", "processed_at")
+    return sinks.read_committed(spark, path, ALERT_SCHEMA)
 
 
 def publish_enriched_tickets(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +99,7 @@ def publish_enriched_tickets(spark: SparkSession, root: str) -> DataFrame:
     query = sinks.parquet_sink(records, output, "topic", trigger=pipeline.AVAILABLE_NOW)
     pipeline.await_all(spark, [query])
     path, _ = sinks.sink_paths(output, "topic")
-    return spark.read.parquet(path).select("key", "value")
+    return sinks.read_committed(spark, path, RECORD_SCHEMA)
 
 
 def customer_escalation_alerts(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:

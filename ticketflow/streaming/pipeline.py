@@ -129,7 +129,7 @@ def read_json_output(spark: SparkSession, output_root: str) -> DataFrame:
 def read_parquet_output(spark: SparkSession, output_root: str) -> DataFrame:
     """The enriched tickets committed by the Parquet sink under ``output_root``."""
     path, _ = sinks.sink_paths(output_root, "parquet")
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(path)
+    return sinks.read_committed(spark, path, ENRICHED_SCHEMA)
 
 
 def main() -> None:

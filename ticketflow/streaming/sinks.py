@@ -120,3 +120,19 @@ def overwrite_batch_partition(batch: DataFrame, path: str, batch_id: int) -> Non
         .partitionBy("batch")
         .parquet(path)
     )
+
+
+def read_committed(spark, path: str, schema):
+    """Parquet rows committed under ``path``, under ``schema``; empty when nothing was committed.
+
+    A sink that received only empty micro-batches writes no data files, so a
+    missing folder means "no rows", not an error.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return spark.createDataFrame([], schema)
+        raise

@@ -18,11 +18,44 @@ from ticketflow.model import RECORD_KEY, TICKET_FIELDS
 
 from ticketflow.operators.enrich import enrich
 from ticketflow.operators.metrics import METRIC_KEYS, ticket_metrics
-from ticketflow.streaming.sinks import overwrite_batch_partition, sink_paths
-
-
-def _latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    rows = spark.read.parquet(path)
+from pyspark.sql import types as T
+
+from ticketflow.model import TICKET_SCHEMA
+from ticketflow.streaming.sinks import overwrite_batch_partition, read_committed, sink_paths
+
+_BATCH = T.StructField("batch", T.LongType(), True)
+METRICS_SCHEMA = T.StructType([
+    T.StructField("request_type", T.StringType(), True),
+    T.StructField("priority", T.StringType(), True),
+    T.StructField("support_team", T.StringType(), True),
+    T.StructField("total_tickets", T.LongType(), True),
+    _BATCH,
+])
+STATE_SCHEMA = T.StructType(list(TICKET_SCHEMA.fields) + [
+    T.StructField("support_team", T.StringType(), True),
+    T.StructField("sla_hours", T.IntegerType(), True),
+    T.StructField("versions", T.LongType(), True),
+    T.StructField("last_partition", T.IntegerType(), True),
+    T.StructField("last_offset", T.LongType(), True),
+    _BATCH,
+])
+ESCALATION_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.StringType(), True),
+    T.StructField("window_start", T.TimestampType(), True),
+    T.StructField("window_end", T.TimestampType(), True),
+    T.StructField("tickets", T.LongType(), True),
+    _BATCH,
+])
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType(), True),
+    T.StructField("window_end", T.TimestampType(), True),
+    T.StructField("request_type", T.StringType(), True),
+    T.StructField("records", T.LongType(), True),
+])
+
+
+def _latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    rows = read_committed(spark, path, schema)
     latest = Window.partitionBy(*keys).orderBy(F.desc("batch"))
     return rows.withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n", "batch")
 
@@ -51,7 +84,7 @@ def start_metrics_snapshots(enriched: DataFrame, output_root: str, *, trigger: d
 def read_metrics_snapshot(spark: SparkSession, output_root: str) -> DataFrame:
     """The latest complete metrics snapshot."""
     path, _ = sink_paths(output_root, "metrics")
-    snapshots = spark.read.parquet(path)
+    snapshots = read_committed(spark, path, METRICS_SCHEMA)
     last = snapshots.agg(F.max("batch").alias("batch"))
     return snapshots.join(last, "batch").select(*METRIC_KEYS, "total_tickets")
 
@@ -93,7 +126,7 @@ def start_ticket_state(parsed: DataFrame, routing: DataFrame, sla: DataFrame, ou
 def read_ticket_state(spark: SparkSession, output_root: str) -> DataFrame:
     """The ticket table: one row per ticket id, its latest version."""
     path, _ = sink_paths(output_root, "ticket_state")
-    rows = _latest_per_key(spark, path, ["ticket_id"])
+    rows = _latest_per_key(spark, path, ["ticket_id"], STATE_SCHEMA)
     return rows.select(
         *TICKET_FIELDS, "support_team", "sla_hours", "versions", "last_partition", "last_offset"
     )
@@ -137,7 +170,7 @@ def start_escalation_alerts(timed: DataFrame, output_root: str, threshold: int =
 
 def read_escalation_alerts(spark: SparkSession, output_root: str) -> DataFrame:
     path, _ = sink_paths(output_root, "escalations")
-    return _latest_per_key(spark, path, ["customer_id", "window_start"]).select(
+    return _latest_per_key(spark, path, ["customer_id", "window_start"], ESCALATION_SCHEMA).select(
         "customer_id", "window_start", "window_end", "tickets"
     )
 
@@ -169,7 +202,7 @@ def start_closed_hour_counts(timed: DataFrame, output_root: str, by: str = "requ
 
 def read_closed_hour_counts(spark: SparkSession, output_root: str) -> DataFrame:
     path, _ = sink_paths(output_root, "hourly_counts")
-    return spark.read.parquet(path)
+    return read_committed(spark, path, HOURLY_SCHEMA)
 
 
 # Urgent alerts ---------------------------------------------------------------
