@@ -18,6 +18,30 @@ from ticketflow.sources import (
 )
 
 
+# DuckDB statement of the file metrics.
+FILE_TICKET_METRICS_SQL = """
+SELECT f.request_type, f.priority, coalesce(r.support_team, 'Helpdesk_Tier1') AS support_team,
+       count(f.ticket_id) AS total_tickets
+FROM ticket_files AS f LEFT JOIN routing_rules AS r ON f.request_type = r.request_type
+GROUP BY ALL
+"""
+
+# DuckDB statement of the per-partition topic description.
+TOPIC_PARTITION_STATS_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones, count(*) FILTER (WHERE key IS NULL) AS null_keys
+FROM ticket_messages GROUP BY topic, "partition"
+"""
+
+# DuckDB statement of the send summary over distinct log rows, by UTC hour.
+SEND_ERROR_SUMMARY_SQL = """
+SELECT to_timestamp(floor(epoch(sent_at) / 3600) * 3600) AS hour, status, error, count(*) AS attempts
+FROM (SELECT DISTINCT * FROM send_log)
+GROUP BY ALL
+"""
+
+
 def batch_enrich_ticket_files(spark: SparkSession, root: str) -> DataFrame:
     """Every dropped ticket row with support team, SLA hours and processing time."""
     return enrich(read_ticket_files(spark, root), read_routing_rules(spark, root), read_sla_rules(spark, root))

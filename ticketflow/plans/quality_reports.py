@@ -14,6 +14,23 @@ from ticketflow.session import new_run_folder
 from ticketflow.sources import read_routing_rules, read_sla_rules, read_ticket_files, read_ticket_messages
 
 
+# DuckDB statement of the repeated topic ticket ids.
+DUPLICATE_TICKET_IDS_SQL = """
+WITH ids AS (
+  SELECT CASE WHEN json_valid(p) AND json_type(p) = 'OBJECT' THEN json_extract_string(p, '$.ticket_id') END AS ticket_id
+  FROM (SELECT decode(value) AS p FROM ticket_messages)
+)
+SELECT ticket_id, count(*) AS occurrences FROM ids
+WHERE ticket_id IS NOT NULL GROUP BY ticket_id HAVING count(*) > 1
+"""
+
+# DuckDB statement of the repeated file ticket ids.
+DUPLICATE_FILE_TICKET_IDS_SQL = """
+SELECT ticket_id, count(*) AS occurrences FROM ticket_files
+WHERE ticket_id IS NOT NULL GROUP BY ticket_id HAVING count(*) > 1
+"""
+
+
 def validated_messages(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return quality.validate_messages(parse.parse_messages(read_ticket_messages(spark, root), keep=keep))
 

@@ -15,6 +15,44 @@ from ticketflow.operators import metrics, parse
 from ticketflow.sources import read_routing_rules, read_sla_rules, read_ticket_messages
 
 
+# DuckDB statement of the topic metrics: payloads that are not one JSON object
+# give NULL fields; count(ticket_id) skips NULL ids.
+TOPIC_TICKET_METRICS_SQL = """
+WITH objects AS (
+  SELECT CASE WHEN json_valid(p) AND json_type(p) = 'OBJECT' THEN p END AS j
+  FROM (SELECT decode(value) AS p FROM ticket_messages)
+), fields AS (
+  SELECT json_extract_string(j, '$.ticket_id') AS ticket_id,
+         json_extract_string(j, '$.request_type') AS request_type,
+         json_extract_string(j, '$.priority') AS priority
+  FROM objects
+)
+SELECT f.request_type, f.priority, coalesce(r.support_team, 'Helpdesk_Tier1') AS support_team,
+       count(f.ticket_id) AS total_tickets
+FROM fields AS f LEFT JOIN routing_rules AS r ON f.request_type = r.request_type
+GROUP BY ALL
+"""
+
+# DuckDB statement of the rule misses: values equal to no rule key, NULL included.
+RULE_MISSES_SQL = """
+WITH objects AS (
+  SELECT CASE WHEN json_valid(p) AND json_type(p) = 'OBJECT' THEN p END AS j
+  FROM (SELECT decode(value) AS p FROM ticket_messages)
+), fields AS (
+  SELECT json_extract_string(j, '$.request_type') AS request_type,
+         json_extract_string(j, '$.priority') AS priority
+  FROM objects
+)
+SELECT 'request_type' AS field, request_type AS value, count(*) AS records
+FROM fields WHERE request_type IS NULL OR request_type NOT IN (SELECT request_type FROM routing_rules)
+GROUP BY request_type
+UNION ALL
+SELECT 'priority' AS field, priority AS value, count(*) AS records
+FROM fields WHERE priority IS NULL OR priority NOT IN (SELECT priority FROM sla_rules)
+GROUP BY priority
+"""
+
+
 def enriched_messages(spark: SparkSession, root: str, keep: tuple[str, ...] = ("timestamp", "key")) -> DataFrame:
     """Every topic record parsed and enriched: record key, ``keep`` columns, ticket and rule columns."""
     parsed = parse.parse_messages(read_ticket_messages(spark, root), keep=keep)
