@@ -63,44 +63,25 @@ def payload_kind(text: Column, parsed: Column) -> Column:
     )
 
 
-def _utf8_char(code_point: Column) -> Column:
-    """The character of a code point above U+FFFF, built from its four UTF-8 bytes."""
-    def byte(value: Column) -> Column:
-        return F.hex(value)
-    return F.decode(
-        F.unhex(F.concat(
-            byte(F.lit(240) + F.shiftright(code_point, 18)),
-            byte(F.lit(128) + (F.shiftright(code_point, 12).bitwiseAND(63))),
-            byte(F.lit(128) + (F.shiftright(code_point, 6).bitwiseAND(63))),
-            byte(F.lit(128) + code_point.bitwiseAND(63)),
-        )),
-        "UTF-8",
-    )
-
-
 def decode_astral_escapes(text: Column) -> Column:
     """Turn surrogate-pair escapes such as ``\\uD83D\\uDE4F`` back into characters.
 
     When a member holds an object or array, Spark hands back its compact JSON
     text but escapes characters beyond U+FFFF as surrogate pairs, while keeping
     every other character literally. This restores those characters, so the
-    text equals the member as it was sent. Only texts that contain such an
-    escape pay for the rewrite.
+    text equals the member as it was sent. The text is turned into a JSON
+    string literal in which only the surrogate-pair escapes stay escapes
+    (every other backslash and quote is escaped), and Spark's JSON reader
+    decodes it. Only built-in expressions are used, so the projection stays
+    inside whole-stage code generation, and only texts that hold such an
+    escape take this branch.
     """
-    def code_point(hi: Column, lo: Column) -> Column:
-        high = F.conv(hi, 16, 10).cast("int") - 0xD800
-        low = F.conv(lo, 16, 10).cast("int") - 0xDC00
-        return F.lit(0x10000) + high * 1024 + low
-
-    parts = F.split(text, _SURROGATE_PAIR, -1)
-    highs = F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), F.lit(1))
-    lows = F.regexp_extract_all(text, F.lit(_SURROGATE_PAIR), F.lit(2))
-    chars = F.zip_with(highs, lows, lambda hi, lo: _utf8_char(code_point(hi, lo)))
-    joined = F.array_join(
-        F.zip_with(parts, F.concat(chars, F.array(F.lit(""))), lambda part, ch: F.concat(part, ch)),
-        "",
-    )
-    return F.when(text.rlike(_SURROGATE_PAIR), joined).otherwise(text)
+    doubled = F.regexp_replace(text, r"\\", r"\\\\")
+    pairs_restored = F.regexp_replace(doubled, r"\\\\(u[dD][89abAB][0-9a-fA-F]{2})\\\\(u[dD][c-fC-F][0-9a-fA-F]{2})", r"\\$1\\$2")
+    quoted = F.regexp_replace(pairs_restored, '"', '\\\\"')
+    literal = F.concat(F.lit('["'), quoted, F.lit('"]'))
+    decoded = F.from_json(literal, T.ArrayType(T.StringType()))[0]
+    return F.when(text.rlike(_SURROGATE_PAIR), decoded).otherwise(text)
 
 
 def member_text(value: Column) -> Column:
