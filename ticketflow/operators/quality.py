@@ -69,7 +69,7 @@ SELECT m.field,
        count_if(m.is_null) AS null_values,
        count_if(NOT m.is_null AND m.kind <> 'STRING') AS non_string_values
 FROM (
-  SELECT DISTINCT o.rid, e.key AS field,
+  SELECT DISTINCT o.topic, o.`partition`, o.`offset`, e.key AS field,
          is_variant_null(e.value) AS is_null,
          schema_of_variant(e.value) AS kind
   FROM {objects} AS o, LATERAL variant_explode(o.doc) AS e
@@ -85,7 +85,7 @@ def payload_field_profile(parsed: DataFrame) -> DataFrame:
     name repeated inside one object counts once for that record.
     """
     objects = parsed.where(F.col("payload_kind") == OBJECT).select(
-        F.monotonically_increasing_id().alias("rid"), F.try_parse_json("payload").alias("doc")
+        *RECORD_KEY, F.try_parse_json("payload").alias("doc")
     ).where(F.col("doc").isNotNull())
     spark = parsed.sparkSession
     out = spark.sql(PAYLOAD_PROFILE_SQL, objects=objects)
