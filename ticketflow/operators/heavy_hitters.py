@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Ship this module's task code by value, so executors need no install of it.
@@ -66,17 +66,19 @@ def heavy_hitters(items: DataFrame, column: str, min_share: float, capacity: int
     merged = partial.groupBy("item").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
     totals = merged.where(F.col("item").isNull()).select(F.col("seen").alias("n"), F.lit(1).alias("_one"))
     counters = merged.where(F.col("item").isNotNull()).select("item", "count")
-    # Final prune: subtract the (capacity+1)-th largest merged count. Merged
-    # summaries hold at most capacity rows per task, so this ordering runs
-    # over a bounded set.
-    by_count = Window.orderBy(F.desc("count"), F.asc("item"))
-    ranked = counters.withColumn("_rank", F.row_number().over(by_count))
-    cut = ranked.where(F.col("_rank") == capacity + 1).select(F.col("count").alias("cut"), F.lit(1).alias("_one"))
+    # Final prune: subtract the (capacity+1)-th largest merged count. It is the
+    # smallest of the top capacity+1 counts, found by a per-task top-k that is
+    # merged once, so no task ever holds all merged counters.
+    top = counters.orderBy(F.desc("count")).limit(capacity + 1)
+    cut = top.agg(
+        F.when(F.count(F.lit(1)) > capacity, F.min("count")).otherwise(F.lit(0)).alias("cut")
+    ).withColumn("_one", F.lit(1))
+    # ``cut`` and ``totals`` are global aggregates: exactly one row each.
     pruned = (
-        ranked.where(F.col("_rank") <= capacity)
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(cut), "_one", "left")
-        .withColumn("est", F.col("count") - F.coalesce("cut", F.lit(0)))
+        counters.withColumn("_one", F.lit(1))
+        .join(F.broadcast(cut), "_one")
+        .withColumn("est", F.col("count") - F.col("cut"))
+        .where(F.col("est") > 0)
         .join(F.broadcast(totals), "_one")
     )
     slack = F.col("n") / F.lit(capacity + 1)
