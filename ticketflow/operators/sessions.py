@@ -2,10 +2,10 @@
 
 A plain window partitioned by key sends every row of a key to one task; with
 one customer filing a third of all tickets, that task would hold a third of
-the data. Here rows are bucketed by (key, time bucket), so a hot key's rows
-spread over many tasks. Only a small per-bucket summary (first and last time,
-one row per key and bucket) needs a per-key window to carry sessions across
-bucket edges.
+the data. Here rows are shuffled once, by (key, time bucket), so a hot key's
+rows spread over as many tasks as it has buckets. Sessions are first found
+inside each bucket; then a summary with one row per (key, bucket) — tiny next
+to the rows — stitches sessions that run across bucket edges.
 
 Semantics: per key, rows ordered by time; a row starts a new session when it
 comes ``gap`` or more after the previous row of the key.
@@ -22,44 +22,50 @@ from ticketflow.functions.event_time import MICROS_PER_SECOND
 def assign_sessions(rows: DataFrame, key: str, time_col: str, gap_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
     """Add ``session_start`` (the first time of the row's session) to every row.
 
-    ``bucket_seconds`` sets the spreading grain: rows of one key and bucket
-    are ordered in one task, so it bounds the size of the largest window
-    partition for a hot key.
+    ``bucket_seconds`` sets the spreading grain: the rows of one key and
+    bucket are ordered in one task, so it bounds the largest window partition
+    of a hot key. Rows are read once; the per-bucket pass and the join back
+    share one shuffle.
     """
-    micros = F.unix_micros(F.col(time_col))
-    gap = gap_seconds * MICROS_PER_SECOND
-    step = bucket_seconds * MICROS_PER_SECOND
-    bucketed = rows.withColumn("_t", micros).withColumn("_bucket", F.floor(F.col("_t") / F.lit(step)))
+    gap = F.lit(gap_seconds * MICROS_PER_SECOND)
+    step = F.lit(bucket_seconds * MICROS_PER_SECOND)
+    timed = rows.withColumn("_t", F.unix_micros(F.col(time_col))).withColumn("_bucket", F.floor(F.col("_t") / step))
 
-    # Bucket summaries: tiny next to the rows, one per (key, bucket).
-    buckets = bucketed.groupBy(key, "_bucket").agg(F.min("_t").alias("_bmin"), F.max("_t").alias("_bmax"))
-    by_key = Window.partitionBy(key).orderBy("_bucket")
-    buckets = buckets.withColumn("_prev_bmax", F.lag("_bmax").over(by_key))
-
-    # Within a bucket: session starts from the gap to the previous row; the
-    # bucket's first row compares with the previous bucket's last row.
+    # Sessions inside each bucket. The bucket's first row always starts one
+    # here; whether it continues the previous bucket's session is decided below.
+    # A RANGE frame makes rows with equal times peers, so ties cannot change
+    # the result.
     in_bucket = Window.partitionBy(key, "_bucket").orderBy("_t")
-    marked = bucketed.join(buckets, [key, "_bucket"]).withColumn("_prev", F.lag("_t").over(in_bucket))
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_bmax"))
-    marked = marked.withColumn("_starts", prev.isNull() | ((F.col("_t") - prev) >= F.lit(gap)))
-
-    # The last session start within each bucket, carried across buckets.
-    starts = marked.where("_starts").groupBy(key, "_bucket").agg(F.max("_t").alias("_last_start"))
-    carried = (
-        buckets.select(key, "_bucket")
-        .join(starts, [key, "_bucket"], "left")
-        .withColumn(
-            "_carry",
-            F.last("_last_start", ignorenulls=True).over(by_key.rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .select(key, "_bucket", "_carry")
+    prev = F.lag("_t").over(in_bucket)
+    local = timed.withColumn("_local_first", prev.isNull() | ((F.col("_t") - prev) >= gap))
+    local = local.withColumn(
+        "_local_start",
+        F.max(F.when(F.col("_local_first"), F.col("_t"))).over(
+            in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
     )
-    # A RANGE frame makes rows with equal times peers, so the result does not
-    # depend on how ties happen to be ordered.
-    running = F.max(F.when(F.col("_starts"), F.col("_t"))).over(
-        in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    # One row per (key, bucket): where its first session begins, where its
+    # last one starts and ends, and how many sessions it holds.
+    buckets = local.groupBy(key, "_bucket").agg(
+        F.min("_t").alias("_first_t"),
+        F.max("_t").alias("_last_t"),
+        F.max("_local_start").alias("_last_local_start"),
+        F.count_distinct("_local_start").alias("_sessions"),
     )
-    with_start = marked.join(carried, [key, "_bucket"]).withColumn("_session", F.coalesce(running, F.col("_carry")))
-    return with_start.withColumn("session_start", F.timestamp_micros(F.col("_session"))).drop(
-        "_t", "_bucket", "_bmin", "_bmax", "_prev_bmax", "_prev", "_starts", "_carry", "_session"
+    by_key = Window.partitionBy(key).orderBy("_bucket")
+    prev_last = F.lag("_last_t").over(by_key)
+    buckets = buckets.withColumn("_merged", prev_last.isNotNull() & ((F.col("_first_t") - prev_last) < gap))
+    # Start of the bucket's last session when it begins in this bucket; NULL
+    # when the bucket is a single session continuing the previous one.
+    own = F.when(~((F.col("_sessions") == 1) & F.col("_merged")), F.col("_last_local_start"))
+    buckets = buckets.withColumn("_own", own).withColumn(
+        "_carried", F.last("_own", ignorenulls=True).over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+    ).select(key, "_bucket", "_first_t", "_merged", "_carried")
+
+    joined = local.join(buckets, [key, "_bucket"])
+    continues = F.col("_merged") & (F.col("_local_start") == F.col("_first_t"))
+    session = F.when(continues, F.col("_carried")).otherwise(F.col("_local_start"))
+    return joined.withColumn("session_start", F.timestamp_micros(session)).drop(
+        "_t", "_bucket", "_local_first", "_local_start", "_first_t", "_merged", "_carried"
     )
