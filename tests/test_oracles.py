@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from helpers import assert_same, expected_rows, spark_rows
-from ticketflow.plans import file_reports, quality_reports, topic_reports
+from ticketflow.plans import customer_reports, file_reports, quality_reports, topic_reports
 
 TABLES = ("ticket_messages", "ticket_files", "send_log", "routing_rules", "sla_rules")
 
@@ -16,6 +16,14 @@ CASES = [
     (file_reports.FILE_TICKET_METRICS_SQL, file_reports.file_ticket_metrics),
     (file_reports.TOPIC_PARTITION_STATS_SQL, file_reports.topic_partition_stats),
     (file_reports.SEND_ERROR_SUMMARY_SQL, file_reports.send_error_summary),
+    (topic_reports.DECODE_PAYLOADS_SQL, topic_reports.decode_payloads),
+    (quality_reports.VALIDATE_TICKET_FILES_SQL, quality_reports.validate_ticket_files),
+    (quality_reports.KEY_PAYLOAD_MISMATCH_SQL, quality_reports.key_payload_mismatch),
+    (file_reports.CROSS_SOURCE_TICKETS_SQL, file_reports.cross_source_tickets),
+    (file_reports.DEDUPE_RETRIED_MESSAGES_SQL, file_reports.dedupe_retried_messages),
+    (file_reports.PRIORITY_CHANGES_SQL, file_reports.priority_changes),
+    (file_reports.DELIVERY_RECONCILIATION_SQL, file_reports.delivery_reconciliation),
+    (customer_reports.TOP_CUSTOMERS_BY_TICKETS_SQL, customer_reports.top_customers_by_tickets),
 ]
 
 

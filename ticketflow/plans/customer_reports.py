@@ -8,6 +8,21 @@ from ticketflow.operators import customers, heavy_hitters, parse
 from ticketflow.sources import read_ticket_messages
 
 
+# DuckDB statement of the top twenty customers by distinct tickets.
+TOP_CUSTOMERS_BY_TICKETS_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT json_extract_string(p, '$.customer_id') AS customer_id, json_extract_string(p, '$.ticket_id') AS ticket_id
+  FROM (SELECT decode(value) AS p FROM ticket_messages)
+  WHERE json_valid(p) AND json_type(p) = 'OBJECT'
+), counts AS (
+  SELECT customer_id, count(*) AS tickets FROM pairs
+  WHERE customer_id IS NOT NULL AND ticket_id IS NOT NULL GROUP BY customer_id
+)
+SELECT CAST(row_number() OVER (ORDER BY tickets DESC, customer_id) AS INTEGER) AS rank, customer_id, tickets
+FROM counts ORDER BY tickets DESC, customer_id LIMIT 20
+"""
+
+
 def _timed(spark: SparkSession, root: str) -> DataFrame:
     return parse.with_event_times(parse.parse_messages(read_ticket_messages(spark, root), keep=("timestamp",)))
 

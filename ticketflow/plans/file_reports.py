@@ -42,6 +42,72 @@ GROUP BY ALL
 """
 
 
+# DuckDB statement of ticket ids per source.
+CROSS_SOURCE_TICKETS_SQL = """
+WITH topic AS (
+  SELECT ticket_id, count(*) AS topic_records FROM (
+    SELECT CASE WHEN json_valid(p) AND json_type(p) = 'OBJECT' THEN json_extract_string(p, '$.ticket_id') END AS ticket_id
+    FROM (SELECT decode(value) AS p FROM ticket_messages)
+  ) WHERE ticket_id IS NOT NULL GROUP BY ticket_id
+), files AS (
+  SELECT ticket_id, count(*) AS file_rows FROM ticket_files WHERE ticket_id IS NOT NULL GROUP BY ticket_id
+)
+SELECT coalesce(t.ticket_id, f.ticket_id) AS ticket_id,
+       coalesce(topic_records, 0) AS topic_records, coalesce(file_rows, 0) AS file_rows,
+       coalesce(topic_records, 0) > 0 AND coalesce(file_rows, 0) > 0 AS in_both
+FROM topic AS t FULL OUTER JOIN files AS f ON t.ticket_id = f.ticket_id
+"""
+
+# DuckDB statement of the first delivery of each set of copies, plus tombstones.
+DEDUPE_RETRIED_MESSAGES_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM ticket_messages WHERE value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset", topic) = 1
+UNION ALL
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM ticket_messages WHERE value IS NULL
+"""
+
+# DuckDB statement of priority changes per ticket id, NULL counting as a value.
+PRIORITY_CHANGES_SQL = """
+WITH parsed AS (
+  SELECT CASE WHEN json_valid(p) AND json_type(p) = 'OBJECT' THEN json_extract_string(p, '$.ticket_id') END AS ticket_id,
+         CASE WHEN json_valid(p) AND json_type(p) = 'OBJECT' THEN json_extract_string(p, '$.priority') END AS priority,
+         "timestamp", "partition", "offset"
+  FROM (SELECT decode(value) AS p, "timestamp", "partition", "offset" FROM ticket_messages)
+), ordered AS (
+  SELECT ticket_id, priority, "timestamp",
+         row_number() OVER (PARTITION BY ticket_id ORDER BY "timestamp", "partition", "offset") AS first_n,
+         row_number() OVER (PARTITION BY ticket_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS last_n
+  FROM parsed WHERE ticket_id IS NOT NULL
+)
+SELECT ticket_id,
+       max(CASE WHEN first_n = 1 THEN priority END) AS first_priority,
+       max(CASE WHEN last_n = 1 THEN priority END) AS last_priority,
+       max(CASE WHEN first_n = 1 THEN "timestamp" END) AS first_ts,
+       max(CASE WHEN last_n = 1 THEN "timestamp" END) AS last_ts,
+       count(*) AS versions
+FROM ordered GROUP BY ticket_id
+HAVING count(DISTINCT priority) + max(CASE WHEN priority IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+# DuckDB statement of the send log reconciled with the topic.
+DELIVERY_RECONCILIATION_SQL = """
+WITH log AS (SELECT DISTINCT * FROM send_log),
+acks AS (
+  SELECT l.ticket_id, bool_and(m."offset" IS NOT NULL) AS ack_found
+  FROM log AS l LEFT JOIN ticket_messages AS m
+    ON l.topic = m.topic AND l."partition" = m."partition" AND l."offset" = m."offset"
+  WHERE l.status = 'acked' GROUP BY l.ticket_id
+),
+copies AS (SELECT decode(key) AS ticket_id, count(*) AS n FROM ticket_messages WHERE key IS NOT NULL GROUP BY 1),
+per_ticket AS (SELECT ticket_id, max(attempt) AS attempts, bool_or(status = 'acked') AS acked FROM log GROUP BY ticket_id)
+SELECT p.ticket_id, p.attempts, p.acked, CASE WHEN p.acked THEN a.ack_found END AS ack_found,
+       coalesce(c.n, 0) AS topic_records,
+       CASE WHEN coalesce(c.n, 0) = 0 THEN 'lost' WHEN c.n = 1 THEN 'delivered' ELSE 'duplicated' END AS outcome
+FROM per_ticket AS p LEFT JOIN acks AS a ON p.ticket_id = a.ticket_id LEFT JOIN copies AS c ON p.ticket_id = c.ticket_id
+"""
+
+
 def batch_enrich_ticket_files(spark: SparkSession, root: str) -> DataFrame:
     """Every dropped ticket row with support team, SLA hours and processing time."""
     return enrich(read_ticket_files(spark, root), read_routing_rules(spark, root), read_sla_rules(spark, root))

@@ -31,6 +31,40 @@ WHERE ticket_id IS NOT NULL GROUP BY ticket_id HAVING count(*) > 1
 """
 
 
+# DuckDB statement of the file-row checks: codes in contract order.
+VALIDATE_TICKET_FILES_SQL = """
+SELECT ticket_id, customer_id, created_at, request, request_type, priority, errors, len(errors) = 0 AS valid
+FROM (
+  SELECT *, list_filter([
+    CASE WHEN ticket_id IS NULL THEN 'missing_ticket_id' END,
+    CASE WHEN customer_id IS NULL THEN 'missing_customer_id' END,
+    CASE WHEN created_at IS NULL THEN 'missing_created_at' END,
+    CASE WHEN request IS NULL THEN 'missing_request' END,
+    CASE WHEN request_type IS NULL THEN 'missing_request_type' END,
+    CASE WHEN priority IS NULL THEN 'missing_priority' END,
+    CASE WHEN NOT starts_with(ticket_id, 'TCK-') THEN 'bad_ticket_id' END,
+    CASE WHEN NOT starts_with(customer_id, 'CUST-') THEN 'bad_customer_id' END,
+    CASE WHEN request_type NOT IN ('TECHNICAL', 'BILLING', 'BUG', 'FEATURE_REQUEST', 'GENERAL') THEN 'unknown_request_type' END,
+    CASE WHEN priority NOT IN ('LOW', 'MEDIUM', 'HIGH', 'URGENT') THEN 'unknown_priority' END,
+    CASE WHEN request = '' THEN 'empty_request' END
+  ], lambda code: code IS NOT NULL) AS errors
+  FROM ticket_files
+)
+"""
+
+# DuckDB statement of records whose key differs from the payload's ticket id.
+KEY_PAYLOAD_MISMATCH_SQL = """
+SELECT topic, "partition", "offset", message_key, ticket_id
+FROM (
+  SELECT topic, "partition", "offset", decode(key) AS message_key,
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN json_extract_string(decode(value), '$.ticket_id') END AS ticket_id
+  FROM ticket_messages
+)
+WHERE message_key IS DISTINCT FROM ticket_id
+"""
+
+
 def validated_messages(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return quality.validate_messages(parse.parse_messages(read_ticket_messages(spark, root), keep=keep))
 

@@ -53,6 +53,12 @@ GROUP BY priority
 """
 
 
+# DuckDB statement of the decoded payloads.
+DECODE_PAYLOADS_SQL = """
+SELECT topic, "partition", "offset", decode(value) AS json_payload FROM ticket_messages
+"""
+
+
 def enriched_messages(spark: SparkSession, root: str, keep: tuple[str, ...] = ("timestamp", "key")) -> DataFrame:
     """Every topic record parsed and enriched: record key, ``keep`` columns, ticket and rule columns."""
     parsed = parse.parse_messages(read_ticket_messages(spark, root), keep=keep)
