@@ -80,7 +80,7 @@ def test_lenient_json_parsing(spark):
         '{"ticket_id":"\\u00e9","customer_id":""}',
         '{"ticket_id":"a\\ud83d\\ude4f","request":{"s":"b\\ud83d\\ude4f"}}',
         "{}", "oops", "42", "null", '{"ticket_id":"x","customer_id":', '[{"ticket_id":"x"}]',
-        None, "", " ", "﻿", '{"ticket_id":"x"}',
+        None, "", " ", "﻿", '{"ticket_id":"x"}', '{"ticket_id":"x"} junk', '{"ticket_id":"x"}\n',
     ]
     actual = spark_rows(parse.parse_messages(messages(spark, payloads), keep=()),
                         ["offset", "payload_kind", "ticket_id", "customer_id", "request"])

@@ -55,10 +55,16 @@ def parse_ticket_struct(text: Column) -> Column:
 
 
 def payload_kind(text: Column, parsed: Column) -> Column:
-    """'empty', 'malformed' or 'object' for a decoded payload and its parse."""
+    """'empty', 'malformed' or 'object' for a decoded payload and its parse.
+
+    The JSON reader stops after the first complete object and ignores what
+    follows; a single object must end with its closing brace (white space
+    aside), so text with anything after it is malformed.
+    """
     return (
         F.when(is_blank(text), F.lit(EMPTY))
         .when(parsed.isNull() | parsed[CORRUPT_COLUMN].isNotNull(), F.lit(MALFORMED))
+        .when(~text.rlike(r"\}[ \t\r\n]*$"), F.lit(MALFORMED))
         .otherwise(F.lit(OBJECT))
     )
 
