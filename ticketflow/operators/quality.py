@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.functions.payload import OBJECT, decode_utf8
-from ticketflow.functions.validation import field_error_codes, message_error_codes
+from ticketflow.functions.validation import ERROR_CODES, field_error_codes, message_error_codes
 from ticketflow.model import RECORD_KEY, TICKET_FIELDS
 
 VALID = "valid"
@@ -28,20 +28,19 @@ def validate_files(files: DataFrame) -> DataFrame:
 
 
 def error_summary(validated: DataFrame) -> DataFrame:
-    """Records per error code, plus a 'valid' row that is present even at 0.
+    """Records per error code that occurs, plus a 'valid' row that is present even at 0.
 
-    Codes are exploded and counted with map-side combining; the 'valid' count
-    comes from the same pass as a conditional sum, so the input is read once.
+    Every known code is counted in one global aggregation (one conditional
+    count per code, combined map-side into a single row per task), then the
+    row is unpivoted. No array is exploded, so the codes are computed once per
+    record and the shuffle carries one row per task.
     """
-    per_record = validated.select(
-        F.when(F.col("valid"), F.array(F.lit(VALID))).otherwise(F.col("errors")).alias("codes")
+    counts = [F.count_if(F.array_contains("errors", code)).alias(code) for code in ERROR_CODES]
+    wide = validated.agg(*counts, F.count_if(F.col("valid")).alias(VALID))
+    long = wide.unpivot([], [*ERROR_CODES, VALID], "error", "records")
+    return long.where((F.col("records") > 0) | (F.col("error") == VALID)).select(
+        "error", F.col("records").cast("long").alias("records")
     )
-    counts = per_record.select(F.explode("codes").alias("error")).groupBy("error").agg(
-        F.count(F.lit(1)).alias("records")
-    )
-    # The 'valid' row must exist even when no record is valid.
-    valid_zero = validated.sparkSession.range(1).select(F.lit(VALID).alias("error"), F.lit(0).cast("long").alias("records"))
-    return counts.unionByName(valid_zero).groupBy("error").agg(F.sum("records").cast("long").alias("records"))
 
 
 def repeated_ids(rows: DataFrame, column: str = "ticket_id") -> DataFrame:
