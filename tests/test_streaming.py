@@ -129,3 +129,26 @@ def test_published_records_parse_back(spark, small):
     parsed = records.select(F.from_json(F.col("value").cast("string"), schema).alias("v")).select("v.*")
     assert parsed.where(F.col("processed_at").isNull() | ~F.col("processed_at").rlike(r"[+-]\d{2}:\d{2}$|Z$")).count() == 0
     assert spark_rows(parsed.drop("processed_at")) == spark_rows(batch_enriched(spark, small).drop("processed_at"))
+
+
+def test_heavy_hitters_over_a_stream_keep_their_bounds(spark, small, staged):
+    from collections import Counter
+
+    import brute
+
+    run = new_run_folder(spark, "test_heavy_stream")
+    arrivals = f"{run}/arrivals"
+    capacity = 60
+    for parts in ([1], [2], [3]):
+        stage(spark, staged, arrivals, parts)
+        parsed = parse.parse_messages(file_topic_stream(spark, arrivals, max_files_per_trigger=1), keep=())
+        q = stateful.start_heavy_hitter_summary(parsed, "customer_id", f"{run}/out", capacity, trigger=pipeline.AVAILABLE_NOW)
+        pipeline.await_all(spark, [q])
+    out = {r.customer_id: r.est_records for r in stateful.read_heavy_hitters(spark, f"{run}/out", "customer_id", 0.01, capacity).collect()}
+    counts = Counter(r["customer_id"] for r in brute.parsed_messages(small) if r["customer_id"] is not None)
+    n = sum(counts.values())
+    for cid, c in counts.items():
+        if c >= 0.01 * n:
+            assert cid in out
+    for cid, est in out.items():
+        assert counts[cid] - n / (capacity + 1) <= est <= counts[cid]

@@ -54,34 +54,57 @@ def _summarise(capacity: int):
     return summarise
 
 
-def heavy_hitters(items: DataFrame, column: str, min_share: float, capacity: int = 2000) -> DataFrame:
-    """Keys with a share of at least ``min_share`` of the non-NULL rows, with estimated counts.
+def summarise(items: DataFrame, column: str, capacity: int) -> DataFrame:
+    """Per-task summaries of the non-NULL values of ``column``: (item, count, seen) rows.
 
-    Every key at or above ``min_share`` is returned; a returned key's share is
-    at least ``min_share`` minus 1/(capacity+1). Estimates are within
-    N/(capacity+1) of the true count, never above it.
+    A row with a NULL item carries the number of values the task saw.
     """
-    values = items.where(F.col(column).isNotNull()).select(F.col(column).alias("item"))
-    partial = values.mapInPandas(_summarise(capacity), _SUMMARY_SCHEMA)
-    merged = partial.groupBy("item").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
-    totals = merged.where(F.col("item").isNull()).select(F.col("seen").alias("n"), F.lit(1).alias("_one"))
+    values = items.where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("item"))
+    return values.mapInPandas(_summarise(capacity), _SUMMARY_SCHEMA)
+
+
+def merge(summaries: DataFrame, capacity: int) -> DataFrame:
+    """Merge (item, count, seen) summaries into one of at most ``capacity`` counters.
+
+    Counts are summed per item, then the (capacity+1)-th largest count is
+    subtracted from all. That cut is the smallest of the top capacity+1
+    counts, found by a per-task top-k merged once, so no task ever holds all
+    counters. The total number of values seen is kept on the NULL-item row.
+    """
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
+    totals = merged.where(F.col("item").isNull()).select("item", F.lit(0).cast("long").alias("count"), "seen")
     counters = merged.where(F.col("item").isNotNull()).select("item", "count")
-    # Final prune: subtract the (capacity+1)-th largest merged count. It is the
-    # smallest of the top capacity+1 counts, found by a per-task top-k that is
-    # merged once, so no task ever holds all merged counters.
     top = counters.orderBy(F.desc("count")).limit(capacity + 1)
+    # A global aggregate: exactly one row, so it is safe to broadcast.
     cut = top.agg(
         F.when(F.count(F.lit(1)) > capacity, F.min("count")).otherwise(F.lit(0)).alias("cut")
     ).withColumn("_one", F.lit(1))
-    # ``cut`` and ``totals`` are global aggregates: exactly one row each.
     pruned = (
         counters.withColumn("_one", F.lit(1))
         .join(F.broadcast(cut), "_one")
-        .withColumn("est", F.col("count") - F.col("cut"))
-        .where(F.col("est") > 0)
-        .join(F.broadcast(totals), "_one")
+        .select("item", (F.col("count") - F.col("cut")).alias("count"), F.lit(0).cast("long").alias("seen"))
+        .where(F.col("count") > 0)
     )
+    return pruned.unionByName(totals)
+
+
+def hitters_of(summary: DataFrame, column: str, min_share: float, capacity: int) -> DataFrame:
+    """Keys of a merged summary whose share may reach ``min_share``, with estimated counts."""
+    totals = summary.where(F.col("item").isNull()).select(F.col("seen").alias("n"), F.lit(1).alias("_one"))
+    counters = summary.where(F.col("item").isNotNull()).withColumn("_one", F.lit(1))
+    # ``totals`` is one row: the NULL-item row of a merged summary.
+    joined = counters.join(F.broadcast(totals), "_one")
     slack = F.col("n") / F.lit(capacity + 1)
-    return pruned.where(F.col("est") + slack >= F.col("n") * F.lit(min_share)).select(
-        F.col("item").alias(column), F.col("est").cast("long").alias("est_records")
+    return joined.where(F.col("count") + slack >= F.col("n") * F.lit(min_share)).select(
+        F.col("item").alias(column), F.col("count").cast("long").alias("est_records")
     )
+
+
+def heavy_hitters(items: DataFrame, column: str, min_share: float, capacity: int = 2000) -> DataFrame:
+    """Keys with a share of at least ``min_share`` of the non-NULL rows, with estimated counts.
+
+    Every key at or above ``min_share`` is returned; a returned key's share is
+    at least ``min_share`` minus 1/(capacity+1). Estimates are within
+    N/(capacity+1) of the true count, never above it.
+    """
+    return hitters_of(merge(summarise(items, column, capacity), capacity), column, min_share, capacity)

@@ -118,3 +118,12 @@ def stream_windowed_counts_watermark(spark: SparkSession, root: str) -> DataFram
     query = stateful.start_closed_hour_counts(timed, output, trigger=pipeline.AVAILABLE_NOW)
     pipeline.await_all(spark, [query])
     return stateful.read_closed_hour_counts(spark, output)
+
+
+def approx_heavy_customers(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
+    """Customers sending at least ``min_share`` of all ticket records, in one bounded-memory pass over the stream."""
+    output = new_run_folder(spark, "approx_heavy_customers")
+    parsed = parse_messages(topic_records(spark, root), keep=())
+    query = stateful.start_heavy_hitter_summary(parsed, "customer_id", output, trigger=pipeline.AVAILABLE_NOW)
+    pipeline.await_all(spark, [query])
+    return stateful.read_heavy_hitters(spark, output, "customer_id", min_share)

@@ -212,3 +212,50 @@ def urgent_alerts(enriched_with_keys: DataFrame) -> DataFrame:
     return enriched_with_keys.where(F.col("priority") == "URGENT").select(
         *RECORD_KEY, *TICKET_FIELDS, "support_team", "sla_hours", "processed_at"
     )
+
+
+# Heavy hitters over a stream -------------------------------------------------
+
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("item", T.StringType(), True),
+    T.StructField("count", T.LongType(), True),
+    T.StructField("seen", T.LongType(), True),
+    _BATCH,
+])
+
+
+def start_heavy_hitter_summary(stream: DataFrame, column: str, output_root: str, capacity: int = 2000, *,
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Keep a Misra-Gries summary of ``column`` over the stream, in bounded memory.
+
+    Micro-batch N summarises its own rows per task, merges them with the
+    summary of batch N-1 (at most ``capacity`` counters) and writes the result
+    as partition ``batch=N``. State never exceeds ``capacity`` counters, and a
+    replayed batch reads the same predecessor and writes the same summary.
+    """
+    from ticketflow.operators import heavy_hitters
+
+    path, checkpoint = sink_paths(output_root, "heavy_hitters")
+    spark = stream.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parts = heavy_hitters.summarise(batch, column, capacity)
+        if batch_id > 0:
+            previous = read_committed(spark, path, SUMMARY_SCHEMA).where(F.col("batch") == batch_id - 1).drop("batch")
+            parts = parts.unionByName(previous)
+        overwrite_batch_partition(heavy_hitters.merge(parts, capacity), path, batch_id)
+
+    writer = stream.select(column).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def read_heavy_hitters(spark: SparkSession, output_root: str, column: str, min_share: float,
+                       capacity: int = 2000) -> DataFrame:
+    """Keys holding at least ``min_share`` of the stream so far, from the latest summary."""
+    from ticketflow.operators import heavy_hitters
+
+    path, _ = sink_paths(output_root, "heavy_hitters")
+    summaries = read_committed(spark, path, SUMMARY_SCHEMA)
+    last = summaries.agg(F.max("batch").alias("batch"))
+    latest = summaries.join(last, "batch").drop("batch")
+    return heavy_hitters.hitters_of(latest, column, min_share, capacity)
