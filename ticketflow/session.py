@@ -22,7 +22,16 @@ def shared_root(spark: SparkSession) -> str:
     created and registered as the checkpoint folder. Any other session without
     it is a configuration error.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        # A remote (Spark Connect) session: only the configuration is visible.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

@@ -236,12 +236,11 @@ def start_heavy_hitter_summary(stream: DataFrame, column: str, output_root: str,
     from ticketflow.operators import heavy_hitters
 
     path, checkpoint = sink_paths(output_root, "heavy_hitters")
-    spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parts = heavy_hitters.summarise(batch, column, capacity)
         if batch_id > 0:
-            previous = read_committed(spark, path, SUMMARY_SCHEMA).where(F.col("batch") == batch_id - 1).drop("batch")
+            previous = read_committed(batch.sparkSession, path, SUMMARY_SCHEMA).where(F.col("batch") == batch_id - 1).drop("batch")
             parts = parts.unionByName(previous)
         overwrite_batch_partition(heavy_hitters.merge(parts, capacity), path, batch_id)
 
