@@ -152,3 +152,38 @@ def test_heavy_hitters_over_a_stream_keep_their_bounds(spark, small, staged):
             assert cid in out
     for cid, est in out.items():
         assert counts[cid] - n / (capacity + 1) <= est <= counts[cid]
+
+
+def test_closed_hours_emit_once_and_drop_late_records(spark):
+    import datetime as dt
+    import json
+
+    from ticketflow.model import MESSAGE_SCHEMA
+
+    utc = dt.timezone.utc
+    run = new_run_folder(spark, "test_watermark")
+    arrivals = f"{run}/arrivals"
+
+    def batch(offset, created):
+        # Made-up tickets, one per creation time.
+        rows = []
+        for i, ts in enumerate(created):
+            value = json.dumps({"ticket_id": f"TCK-{offset + i}", "created_at": ts.isoformat(), "request_type": "BUG"})
+            rows.append((None, value.encode(), "t", 0, offset + i, dt.datetime(2026, 3, 2, tzinfo=utc), 0))
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(arrivals)
+
+    def run_once():
+        timed = parse.with_event_times(parse.parse_messages(file_topic_stream(spark, arrivals, max_files_per_trigger=1),
+                                                            keep=("timestamp",)))
+        q = stateful.start_closed_hour_counts(timed, f"{run}/out", watermark="1 hour", trigger=pipeline.AVAILABLE_NOW)
+        pipeline.await_all(spark, [q])
+
+    h = dt.datetime(2026, 3, 1, 10, tzinfo=utc)
+    batch(0, [h + dt.timedelta(minutes=5), h + dt.timedelta(minutes=50)])
+    run_once()
+    batch(10, [h + dt.timedelta(hours=3)])  # moves the watermark to 12:00
+    run_once()
+    batch(20, [h + dt.timedelta(minutes=30), h + dt.timedelta(hours=3, minutes=10)])  # 10:30 is now too late
+    run_once()
+    out = {(r.window_start.hour, r.request_type): r.records for r in stateful.read_closed_hour_counts(spark, f"{run}/out").collect()}
+    assert out == {(10, "BUG"): 2}
