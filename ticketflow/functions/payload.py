@@ -78,9 +78,8 @@ def decode_astral_escapes(text: Column) -> Column:
     text equals the member as it was sent. The text is turned into a JSON
     string literal in which only the surrogate-pair escapes stay escapes
     (every other backslash and quote is escaped), and Spark's JSON reader
-    decodes it. Only built-in expressions are used, so the projection stays
-    inside whole-stage code generation, and only texts that hold such an
-    escape take this branch.
+    decodes it. It uses no higher-order functions, which are far slower per
+    row, and only texts that hold such an escape take this branch.
     """
     doubled = F.regexp_replace(text, r"\\", r"\\\\")
     pairs_restored = F.regexp_replace(doubled, r"\\\\(u[dD][89abAB][0-9a-fA-F]{2})\\\\(u[dD][c-fC-F][0-9a-fA-F]{2})", r"\\$1\\$2")
@@ -103,11 +102,6 @@ def ticket_fields(parsed: Column, kind: Column) -> list[Column]:
     ]
 
 
-def ticket_json(*fields: str) -> Column:
-    """A JSON object text of the named columns; NULL columns are left out."""
-    return F.to_json(F.struct(*[F.col(name) for name in fields]))
-
-
 def ticket_key(ticket_id: Column) -> Column:
     """Message key: UTF-8 bytes of the ticket id, NULL when the id is NULL or empty."""
     return F.nullif(ticket_id, F.lit("")).cast("binary")
