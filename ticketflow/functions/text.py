@@ -30,9 +30,11 @@ def _nfc(texts: pd.Series) -> pd.Series:
 def normalize_request(text: Column) -> Column:
     """NFC, white-space runs collapsed to one space, trimmed, lower-cased.
 
-    Only texts outside plain ASCII go through the Python NFC step; an ASCII
-    text is already in NFC.
+    Spark runs a Python UDF on every row that reaches it, whatever condition
+    surrounds it, so ASCII texts (already NFC) are handed to it as NULL: they
+    cost a null slot in the Arrow batch instead of a Python call.
     """
-    composed = F.when(text.rlike(r"^[\x00-\x7F]*$"), text).otherwise(_nfc(text))
+    ascii_only = text.rlike(r"^[\x00-\x7F]*$")
+    composed = F.coalesce(_nfc(F.when(~ascii_only, text)), text)
     collapsed = F.regexp_replace(composed, _WHITESPACE, " ")
     return F.lower(F.trim(collapsed))
