@@ -123,6 +123,19 @@ def publish_tickets_to_topic(spark: SparkSession, root: str) -> DataFrame:
     return encode_tickets(read_ticket_files(spark, root))
 
 
+def publish_ticket_files(spark: SparkSession, root: str, bootstrap_servers: str, topic: str) -> DataFrame:
+    """Publish every dropped ticket row to ``topic`` as a keyed JSON record; return the records.
+
+    Each record must be acknowledged by all in-sync replicas, with up to five
+    retries. Needs Spark's Kafka connector on the classpath.
+    """
+    from ticketflow.streaming.sinks import publish_records
+
+    records = encode_tickets(read_ticket_files(spark, root))
+    publish_records(records, bootstrap_servers, topic)
+    return records
+
+
 def cross_source_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Ticket ids of the topic and the file drops, with counts per source."""
     topic = parse.parse_messages(read_ticket_messages(spark, root), keep=())
