@@ -194,3 +194,25 @@ def test_enrich_without_broadcast_matches(spark):
     small = enrich(tickets, default_routing_rules(spark), default_sla_rules(spark)).drop("processed_at")
     big = enrich(tickets, default_routing_rules(spark), default_sla_rules(spark), max_broadcast_rows=1).drop("processed_at")
     assert sorted(small.collect()) == sorted(big.collect())
+
+
+def test_kafka_paths_reach_the_kafka_data_source(spark):
+    import pytest
+
+    from ticketflow.sources import topic_stream
+    from ticketflow.streaming.sinks import publish_records
+
+    # No Kafka connector is installed here: each call must fail at the kafka format lookup.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        topic_stream(spark, "localhost:9092", "client_tickets", max_offsets_per_trigger=10)
+    records = spark.createDataFrame([(b"TCK-1", b"{}")], "key binary, value binary")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        publish_records(records, "localhost:9092", "client_tickets")
+
+
+def test_processor_settings_from_environment():
+    from ticketflow.streaming.pipeline import ProcessorSettings
+
+    assert ProcessorSettings.from_env({}) == ProcessorSettings("localhost:9092", "client_tickets", "./data/output/tickets")
+    custom = ProcessorSettings.from_env({"KAFKA_BOOTSTRAP_SERVERS": "a:1,b:2", "KAFKA_TOPIC": "t", "OUTPUT_PATH": "/o"})
+    assert custom == ProcessorSettings("a:1,b:2", "t", "/o")
