@@ -216,3 +216,15 @@ def test_processor_settings_from_environment():
     assert ProcessorSettings.from_env({}) == ProcessorSettings("localhost:9092", "client_tickets", "./data/output/tickets")
     custom = ProcessorSettings.from_env({"KAFKA_BOOTSTRAP_SERVERS": "a:1,b:2", "KAFKA_TOPIC": "t", "OUTPUT_PATH": "/o"})
     assert custom == ProcessorSettings("a:1,b:2", "t", "/o")
+
+
+def test_cli_lists_every_job_and_writes_a_result(spark, small):
+    import os
+    import tempfile
+
+    from ticketflow import cli
+
+    assert len(cli.jobs()) == 47
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-test-"), "metrics")
+    cli.main(["topic_ticket_metrics", "--root", small, "--output", out])
+    assert spark.read.parquet(out).count() > 0
