@@ -187,3 +187,16 @@ def test_closed_hours_emit_once_and_drop_late_records(spark):
     run_once()
     out = {(r.window_start.hour, r.request_type): r.records for r in stateful.read_closed_hour_counts(spark, f"{run}/out").collect()}
     assert out == {(10, "BUG"): 2}
+
+
+def test_console_sink_reports_every_record(spark, small, staged):
+    from ticketflow.streaming import sinks
+
+    run = new_run_folder(spark, "test_console")
+    stage(spark, staged, f"{run}/arrivals", [1, 2, 3])
+    stream = pipeline.enriched_tickets(file_topic_stream(spark, f"{run}/arrivals"), read_routing_rules(spark, small),
+                                       read_sla_rules(spark, small))
+    query = sinks.console_sink(stream, trigger=pipeline.AVAILABLE_NOW, num_rows=3)
+    pipeline.await_all(spark, [query])
+    seen = sum(p["numInputRows"] for p in query.recentProgress)
+    assert seen == read_ticket_messages(spark, small).count()
