@@ -63,28 +63,25 @@ def key_payload_mismatch(parsed: DataFrame) -> DataFrame:
 
 
 PAYLOAD_PROFILE_SQL = """
-SELECT m.field,
+SELECT e.key AS field,
        count(*) AS records,
-       count_if(m.is_null) AS null_values,
-       count_if(NOT m.is_null AND m.kind <> 'STRING') AS non_string_values
-FROM (
-  SELECT DISTINCT o.topic, o.`partition`, o.`offset`, e.key AS field,
-         is_variant_null(e.value) AS is_null,
-         schema_of_variant(e.value) AS kind
-  FROM {objects} AS o, LATERAL variant_explode(o.doc) AS e
-) AS m
-GROUP BY m.field
+       count_if(is_variant_null(e.value)) AS null_values,
+       count_if(NOT is_variant_null(e.value) AND schema_of_variant(e.value) <> 'STRING') AS non_string_values
+FROM {objects} AS o, LATERAL variant_explode(o.doc) AS e
+GROUP BY e.key
 """
 
 
 def payload_field_profile(parsed: DataFrame) -> DataFrame:
     """Top-level JSON members of object payloads: how often present, null, or not a string.
 
-    Object payloads are parsed to VARIANT and exploded into members; a member
-    name repeated inside one object counts once for that record.
+    Object payloads are parsed to VARIANT and exploded into members, then
+    counted per member name with map-side combining, so the shuffle carries one
+    row per name per task. A VARIANT object holds each name once (payloads with
+    a repeated name do not parse to VARIANT and are left out).
     """
     objects = parsed.where(F.col("payload_kind") == OBJECT).select(
-        *RECORD_KEY, F.try_parse_json("payload").alias("doc")
+        F.try_parse_json("payload").alias("doc")
     ).where(F.col("doc").isNotNull())
     spark = parsed.sparkSession
     out = spark.sql(PAYLOAD_PROFILE_SQL, objects=objects)
