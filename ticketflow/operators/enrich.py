@@ -85,13 +85,20 @@ def enrich(
 def rule_misses(parsed: DataFrame, routing_rules: DataFrame, sla_rules: DataFrame) -> DataFrame:
     """Types and priorities that no rule matches, with their record counts.
 
-    Values are counted first (a small result even for huge inputs), then the
-    matched ones are removed with an anti join against the rule keys.
+    One pass over the records: each record yields a (field, value) pair per
+    rule field, the pairs are counted with map-side combining (a small result
+    even for huge inputs), and matched values are removed with an anti join
+    against the rule keys.
     """
-    def misses(field: str, rules: DataFrame) -> DataFrame:
-        counts = parsed.groupBy(F.col(field).alias("value")).agg(F.count(F.lit(1)).alias("records"))
-        keys = rules.select(F.col(field).alias("value")).where(F.col("value").isNotNull()).distinct()
-        unmatched = counts.join(keys, "value", "left_anti")
-        return unmatched.select(F.lit(field).alias("field"), "value", "records")
-
-    return misses("request_type", routing_rules).unionByName(misses("priority", sla_rules))
+    pairs = parsed.select(F.explode(F.array(
+        F.struct(F.lit("request_type").alias("field"), F.col("request_type").alias("value")),
+        F.struct(F.lit("priority").alias("field"), F.col("priority").alias("value")),
+    )).alias("pair")).select("pair.*")
+    counts = pairs.groupBy("field", "value").agg(F.count(F.lit(1)).alias("records"))
+    keys = (
+        routing_rules.select(F.lit("request_type").alias("field"), F.col("request_type").alias("value"))
+        .unionByName(sla_rules.select(F.lit("priority").alias("field"), F.col("priority").alias("value")))
+        .where(F.col("value").isNotNull())
+        .distinct()
+    )
+    return counts.join(keys, ["field", "value"], "left_anti").select("field", "value", "records")

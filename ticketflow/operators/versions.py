@@ -19,19 +19,15 @@ def dedupe_copies(messages: DataFrame) -> DataFrame:
     """Keep the first delivery of each set of copies (equal key and value bytes).
 
     First means earliest timestamp, then lowest partition, then lowest offset.
-    Records without a value (tombstones) are all kept. Applying this to its own
-    output changes nothing.
+    Records without a value (tombstones) are all kept: each forms a group of
+    its own through its position. One pass, one shuffle; copies are combined
+    map-side, so a record re-delivered a million times never gathers in one
+    task. Applying this to its own output changes nothing.
     """
+    own_group = F.when(F.col("value").isNull(), F.struct("topic", "partition", "offset"))
     first = F.min(F.struct("timestamp", "partition", "offset", "topic", "timestampType")).alias("first")
-    kept = (
-        messages.where(F.col("value").isNotNull())
-        .groupBy("key", "value")
-        .agg(first)
-        .select("key", "value", "first.*")
-    )
-    tombstones = messages.where(F.col("value").isNull())
-    columns = MESSAGE_SCHEMA.fieldNames()
-    return kept.select(*columns).unionByName(tombstones.select(*columns))
+    kept = messages.groupBy("key", "value", own_group.alias("_tombstone")).agg(first)
+    return kept.select("key", "value", "first.*").select(*MESSAGE_SCHEMA.fieldNames())
 
 
 def latest_versions(parsed: DataFrame) -> DataFrame:
