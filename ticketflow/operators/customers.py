@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ticketflow.functions.event_time import MICROS_PER_SECOND, add_hours, floor_time, utc_date
 from ticketflow.functions.text import normalize_request
 from ticketflow.operators.sessions import assign_sessions
+from ticketflow.session import shared_root
 
 
 def customer_profile(timed: DataFrame) -> DataFrame:
@@ -78,10 +79,18 @@ def repeated_requests(timed: DataFrame) -> DataFrame:
 
 
 def ticket_bursts(timed: DataFrame, quiet_minutes: int = 30) -> DataFrame:
-    """Per customer, records grouped into bursts split by ``quiet_minutes`` or more of silence."""
+    """Per customer, records grouped into bursts split by ``quiet_minutes`` or more of silence.
+
+    Needs ``spark.checkpoint.dir`` (see ``ticketflow.session``).
+    """
     rows = timed.where(F.col("customer_id").isNotNull() & F.col("created_ts").isNotNull()).select(
         "customer_id", "ticket_id", "created_ts"
     )
+    # Sessionisation reads its rows twice (per-bucket summary and join back).
+    # Checkpointing the three narrow columns to the shared checkpoint folder
+    # parses the topic once instead of twice.
+    shared_root(timed.sparkSession)
+    rows = rows.checkpoint(eager=True)
     sessions = assign_sessions(rows, "customer_id", "created_ts", quiet_minutes * 60)
     per_ticket = sessions.groupBy("customer_id", "session_start", "ticket_id").agg(
         F.count(F.lit(1)).alias("records"), F.max("created_ts").alias("last_ts")
