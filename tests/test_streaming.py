@@ -200,3 +200,27 @@ def test_console_sink_reports_every_record(spark, small, staged):
     pipeline.await_all(spark, [query])
     seen = sum(p["numInputRows"] for p in query.recentProgress)
     assert seen == read_ticket_messages(spark, small).count()
+
+
+def test_escalations_across_restarts_include_late_records(spark, medium):
+    run = new_run_folder(spark, "test_escalation_restarts")
+    arrivals = f"{run}/arrivals"
+    records = read_ticket_messages(spark, medium)
+    thirds = records.withColumn("_third", F.ntile(3).over(Window.orderBy("timestamp", "partition", "offset")))
+    for third in (1, 2, 3):
+        thirds.where(F.col("_third") == third).drop("_third").coalesce(1).write.mode("append").parquet(arrivals)
+        timed = parse.with_event_times(parse.parse_messages(file_topic_stream(spark, arrivals, max_files_per_trigger=1),
+                                                            keep=("timestamp",)))
+        q = stateful.start_escalation_alerts(timed, f"{run}/out", trigger=pipeline.AVAILABLE_NOW)
+        pipeline.await_all(spark, [q])
+    streamed = spark_rows(stateful.read_escalation_alerts(spark, f"{run}/out"))
+    timed = parse.with_event_times(parse.parse_messages(records, keep=("timestamp",)))
+    assert streamed == spark_rows(customers.hourly_customer_tickets(timed))
+
+
+def test_main_job_on_odd_tables_equals_batch(spark, odd):
+    from ticketflow.streaming import jobs
+
+    streamed = jobs.stream_tickets_to_json(spark, odd)
+    assert streamed.where(F.col("processed_at").isNull()).count() == 0
+    assert spark_rows(streamed.drop("processed_at")) == spark_rows(batch_enriched(spark, odd).drop("processed_at"))
