@@ -8,7 +8,10 @@ record. Two sinks never share a checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticketflow.operators.encode import JSON_TIMESTAMP_FORMAT
@@ -111,8 +114,6 @@ def overwrite_batch_partition(batch: DataFrame, path: str, batch_id: int) -> Non
     Replaying a micro-batch after a restart rewrites the same partition, so the
     result is the same whether or not the batch had been written before.
     """
-    from pyspark.sql import functions as F
-
     (
         batch.withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -122,14 +123,12 @@ def overwrite_batch_partition(batch: DataFrame, path: str, batch_id: int) -> Non
     )
 
 
-def read_committed(spark, path: str, schema):
+def read_committed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parquet rows committed under ``path``, under ``schema``; empty when nothing was committed.
 
     A sink that received only empty micro-batches writes no data files, so a
     missing folder means "no rows", not an error.
     """
-    from pyspark.errors import AnalysisException
-
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:

@@ -4,23 +4,21 @@ Streaming aggregations keep their state in the checkpoint's state store, so a
 restart continues counting from the last committed micro-batch. What they emit
 is written per micro-batch as partition ``batch=<id>`` of a Parquet folder,
 replacing only that partition: a micro-batch replayed after a crash rewrites
-the same rows, so nothing is counted twice. Readers take, per key, the row of
-the highest batch.
+the same rows, so nothing is counted twice. Readers take the highest batch:
+the whole snapshot for metrics and summaries, the latest row per key for the
+ticket table and alerts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketflow.model import RECORD_KEY, TICKET_FIELDS
-
+from ticketflow.model import RECORD_KEY, TICKET_FIELDS, TICKET_SCHEMA
 from ticketflow.operators.enrich import enrich
 from ticketflow.operators.metrics import METRIC_KEYS, ticket_metrics
-from pyspark.sql import types as T
-
-from ticketflow.model import TICKET_SCHEMA
 from ticketflow.streaming.sinks import overwrite_batch_partition, read_committed, sink_paths
 
 _BATCH = T.StructField("batch", T.LongType(), True)
