@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ticketflow.model import RECORD_KEY, TICKET_FIELDS
 from ticketflow.operators import enrich as enrich_ops
-from ticketflow.operators import metrics, parse
+from ticketflow.operators import metrics, parse, timing
 from ticketflow.sources import read_routing_rules, read_sla_rules, read_ticket_messages
 
 
@@ -126,24 +126,18 @@ def urgent_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 def late_ticket_report(spark: SparkSession, root: str) -> DataFrame:
     """Records that reached the topic more than an hour after the ticket was created."""
-    from ticketflow.operators import timing
-
     timed = parse.with_event_times(parse.parse_messages(read_ticket_messages(spark, root), keep=("timestamp",)))
     return timing.late_tickets(timed)
 
 
 def ingest_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median, 90th and 99th percentile ingest delay per topic partition."""
-    from ticketflow.operators import timing
-
     timed = parse.with_event_times(parse.parse_messages(read_ticket_messages(spark, root), keep=("timestamp",)))
     return timing.lag_quantiles(timed)
 
 
 def sla_deadlines(spark: SparkSession, root: str) -> DataFrame:
     """Each record's SLA due time from its creation time and priority."""
-    from ticketflow.operators import timing
-
     return timing.sla_deadlines(parse.with_event_times(enriched_messages(spark, root, keep=("timestamp",))))
 
 
