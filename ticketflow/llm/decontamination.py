@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from ticketflow.llm.tables import RunTables, hash_share
 from ticketflow.llm.words import ALPHANUMERIC, Words, slices
 
-#: A short passage has 5 cells of 4 words, a long one 10. Both begin at every cell.
+#: A short passage has 5 cells of 4 words and begins at every cell, a long one has 10 and begins at every second.
 CELL_WORDS, SHORT_CELLS, LONG_CELLS = 4, 5, 10
 #: Items of fewer words are compared with short passages, others with long ones.
 LONG_ITEM_WORDS = 28
@@ -31,7 +31,7 @@ PART_WORDS = 60
 #: Dimensions of the latent space, and documents whose passages it is fitted on (with every benchmark item).
 DIMENSIONS, FIT_DOCUMENTS = 64, 4_000
 #: Least cosine of a passage and an item for their words to be compared.
-LEAST_COSINE = 0.72
+LEAST_COSINE = 0.75
 #: Benchmark items that are searched for at once; more are searched block by block.
 ITEM_BLOCK = 2_000
 
@@ -58,6 +58,8 @@ class ItemIndex:
         self._seen = np.zeros(1 << 16, bool)
         self._seen[self.vocabulary & np.uint64(0xFFFF)] = True
         self.items = [self.terms(words.hashes[a:b]) for a, b in zip(words.first, words.first[1:])]
+        #: For each word of an item, the bits of the places where it stands.
+        self.bits = [_places(terms.tolist()) for terms in self.items]
         self.answers = [self.terms(spoken.hashes[a:b]) for a, b in zip(spoken.first, spoken.first[1:])]
         self.weights = np.ones(len(self.vocabulary), np.float32)
         parts = [(i, part) for i, terms in enumerate(self.items) for part in np.array_split(terms, -(-len(terms) // PART_WORDS))]
@@ -107,18 +109,26 @@ class ItemIndex:
         words = Words.of(texts, ALPHANUMERIC)
         short, long, first, terms = self.passages(words, self.latent)
         near: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for sums, queries, parts in zip((short, long), self.queries, self.parts):
+        places = self.places(words, first)[terms >= 0] // CELL_WORDS
+        known = np.concatenate([[0], np.cumsum(np.bincount(places, minlength=first[-1] + LONG_CELLS))])
+        for sums, stride, size, queries, parts in zip((short, long), (1, 2), (SHORT_CELLS, LONG_CELLS), self.queries, self.parts):
             if not len(sums) or not len(parts):
                 continue
             items = np.array([i for i, _ in parts])
+            # A passage that holds enough of an item has at least that many words of the benchmark.
+            least_known = int(self.least_share * min(size * CELL_WORDS, *(len(part) for _, part in parts)))
+            cells = np.arange(0, len(sums), stride)
+            cells = cells[known[cells + size] - known[cells] >= least_known]
+            sums = sums[cells]
             lengths = np.sqrt(np.einsum("ij,ij->i", sums, sums)) * LEAST_COSINE
             step = max(1, 8_000_000 // len(parts))
             for start in range(0, len(sums), step):
                 products, least = sums[start : start + step] @ queries.T, lengths[start : start + step, None]
                 passage, query = np.nonzero((products >= least) & (least > 0))
                 cosine = products[passage, query] / least[passage, 0] * LEAST_COSINE
-                text = np.searchsorted(first, passage + start, "right") - 1
-                place = passage + start - first[text]
+                cell = cells[passage + start]
+                text = np.searchsorted(first, cell, "right") - 1
+                place = cell - first[text]
                 for t, i, c, v in zip(text.tolist(), items[query].tolist(), place.tolist(), cosine.tolist()):
                     near.setdefault((t, i), []).append((c, v))
         for (t, i), found in near.items():
@@ -127,26 +137,19 @@ class ItemIndex:
                 yield Leak(t, self.ids[i], *best)
 
     def _confirm(self, i: int, text: np.ndarray, found: list[tuple[int, float]]) -> tuple | None:
-        item = self.items[i]
-        n, best, done = len(item), None, -1
-        places: dict[int, int] = {}
-        for place, term in enumerate(item.tolist()):
-            places[term] = places.get(term, 0) | 1 << place
-        span = n + n // 4 + 1
-        cosine = max(value for _, value in found)
-        for cell, _ in sorted(found):
-            if cell * CELL_WORDS + n < done:
-                continue
-            start = max(0, cell * CELL_WORDS - n, done)
-            stop = min(len(text), (cell + LONG_CELLS) * CELL_WORDS + n)
-            region = text[start:stop].tolist()
+        n, places, best = len(self.items[i]), self.bits[i], None
+        span, cosine, cells = n + n // 4 + 1, max(value for _, value in found), sorted(cell for cell, _ in found)
+        # Neighbouring passages are one region: it is checked as a whole, and only then span by span.
+        breaks = [0, *(k for k in range(1, len(cells)) if cells[k] - cells[k - 1] > LONG_CELLS), len(cells)]
+        for opens, closes in zip(breaks, breaks[1:]):
+            start = max(0, cells[opens] * CELL_WORDS - n)
+            region = text[start : (cells[closes - 1] + LONG_CELLS) * CELL_WORDS + n].tolist()
             if _common(places, n, region) < self.least_share * n:
                 continue
             for at in range(0, max(1, len(region) - span + 1 + n // 8), max(1, n // 8)):
                 share = _common(places, n, region[at : at + span]) / n
                 if share >= self.least_share and (best is None or share > best[1]):
                     best = (cosine, share, start + at, len(region[at : at + span]))
-            done = max(done, stop - span)
         if best is None:
             return None
         answer, near = self.answers[i], None
@@ -168,6 +171,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]).astype(np.float32)
 
 
+def _places(terms: list[int]) -> dict[int, int]:
+    places: dict[int, int] = {}
+    for place, term in enumerate(terms):
+        places[term] = places.get(term, 0) | 1 << place
+    return places
+
+
 def _common(places: dict[int, int], n: int, words: list[int]) -> int:
     """Length of the longest common subsequence of ``words`` and the item whose words stand at the bits of ``places``."""
     row = full = (1 << n) - 1
