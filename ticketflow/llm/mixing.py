@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ticketflow.llm.tables import RunTables
 
 #: Documents of one source that one task rounds against each other.
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 2_000
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
