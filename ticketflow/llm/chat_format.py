@@ -21,6 +21,8 @@ ROLES = ("system", "user", "assistant")
 START, SYSTEM, USER, ASSISTANT = range(4)
 _NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 MERGE, RELABEL, INSERT = 1.0, 1.5, 2.0
+#: Added for a turn that becomes a system turn, so that talk doesn't turn into instructions.
+TO_SYSTEM = 1.0
 #: Turn numbers in a part. Longer conversations are repaired part by part, with the same result.
 PART_TURNS = 1_000
 _INF = float("inf")
@@ -30,7 +32,7 @@ def _moves(state: int, role: int | None) -> list[tuple[float, int, str]]:
     """What a turn of ``role`` (null if it is none of the three) can do after ``state``: cost, new state, name."""
     out = []
     for new in range(SYSTEM, ASSISTANT + 1):
-        cost = 0.0 if new == role else RELABEL
+        cost = 0.0 if new == role else RELABEL + TO_SYSTEM * (new == SYSTEM)
         if new == state:
             out.append((cost + MERGE, new, "merge"))
         elif new in _NEXT[state]:
@@ -64,17 +66,19 @@ def repair(roles: list[int | None], state: int) -> list[tuple[float, list[tuple[
     return out
 
 
-def render(texts: list[str | None], path: list[tuple[int, str]]) -> str:
-    """The repaired turns as ``<|im_start|>role``, text and ``<|im_end|>``; merged texts are joined by a line break."""
+def render(texts: list[str | None], path: list[tuple[int, str]], merged: bool) -> str:
+    """The repaired turns as ``<|im_start|>role``, text and ``<|im_end|>``; merged texts are joined by a line break.
+
+    The last turn stays open if the next part begins by merging with it (``merged``).
+    """
     out = []
-    for text, (role, name) in zip(texts, path):
-        text = text or ""
-        if name == "merge":
-            out.append(f"\n{text}")
-            continue
+    for i, (text, (role, name)) in enumerate(zip(texts, path)):
         if name.startswith("insert"):
-            out.append(f"<|im_end|>\n<|im_start|>{ROLES[int(name[7:]) - 1]}\n")
-        out.append(f"<|im_end|>\n<|im_start|>{ROLES[role - 1]}\n{text}")
+            out.append(f"<|im_start|>{ROLES[int(name[7:]) - 1]}\n<|im_end|>\n")
+        out.append("\n" if name == "merge" else f"<|im_start|>{ROLES[role - 1]}\n")
+        out.append(text or "")
+        if not (path[i + 1][1] == "merge" if i + 1 < len(path) else merged):
+            out.append("<|im_end|>\n")
     return "".join(out)
 
 
@@ -96,39 +100,39 @@ def format_chats(turns: DataFrame, id_column: str = "conv_id") -> DataFrame:
     parts = rows.groupBy("id", part.alias("part")).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     parts = RunTables(turns.sparkSession, "format_chats").save(parts, "parts")
 
-    @F.udf("array<array<double>>")
+    @F.udf("struct<costs:array<array<double>>,merges:array<array<boolean>>>")
     def part_costs(own):
-        """Least cost from each state to each other."""
-        return [[cost for cost, _ in repair([t.role for t in own], state)] for state in range(4)]
+        """Least cost from each state to each other, and whether that way begins with a merge."""
+        ways = [repair([t.role for t in own], state) for state in range(4)]
+        return [[c for c, _ in way] for way in ways], [[bool(path) and path[0][1] == "merge" for _, path in way] for way in ways]
 
-    @F.udf("array<struct<entry:int,final:int>>")
-    def path_states(costs):
-        """The states between parts on the cheapest way through all of them."""
+    @F.udf("array<struct<entry:int,final:int,merged:boolean>>")
+    def path_states(costs, merges):
+        """The states between parts on the cheapest way through all of them, and whether the next part begins with a merge."""
         best, back = [0.0, _INF, _INF, _INF], []
         for matrix in costs:
             ways = [min((best[a] + matrix[a][b], a) for a in range(4)) for b in range(4)]
             best = [w[0] for w in ways]
             back.append([w[1] for w in ways])
-        at, out = best.index(min(best)), []
-        for came in reversed(back):
-            out.append((came[at], at))
-            at = came[at]
+        at, out, merged = best.index(min(best)), [], False
+        for came, begins in zip(reversed(back), reversed(merges)):
+            out.append((came[at], at, merged))
+            merged, at = begins[came[at]][at], came[at]
         return out[::-1]
 
     several = F.count("*").over(Window.partitionBy("id")) > 1
-    long = parts.select("id", "part", several.alias("several"), "turns").where("several").select("id", "part", part_costs("turns").alias("costs"))
-    ways = long.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("all"))
-    ways = ways.select("id", F.explode(F.arrays_zip(F.col("all.part").alias("part"), path_states("all.costs").alias("way"))).alias("w"))
-    ways = ways.select("id", "w.part", "w.way.entry", "w.way.final")
+    long = parts.select("id", "part", several.alias("several"), "turns").where("several").select("id", "part", part_costs("turns").alias("way")).select("id", "part", "way.costs", "way.merges")
+    ways = long.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("part", "costs", "merges"))).alias("all"))
+    ways = ways.select("id", F.explode(F.arrays_zip(F.col("all.part").alias("part"), path_states("all.costs", "all.merges").alias("way"))).alias("w"))
+    ways = ways.select("id", "w.part", "w.way.entry", "w.way.final", "w.way.merged")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for own, entry, final in zip(*(batch.column(c).to_pylist() for c in ("turns", "entry", "final"))):
+            for own, entry, final, merged in zip(*(batch.column(c).to_pylist() for c in ("turns", "entry", "final", "merged"))):
                 found = repair([t["role"] for t in own], entry or START)
                 cost, path = found[final] if final is not None else min(found, key=lambda f: f[0])
-                text = render([t["text"] for t in own], path)
-                rows.append((len(own), cost, text.removeprefix("<|im_end|>\n") if not entry else text))
+                rows.append((len(own), cost, render([t["text"] for t in own], path, merged=bool(merged))))
             counts, costs, texts = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("part"), pa.array(counts, pa.int64()), pa.array(costs, pa.float64()), pa.array(texts, pa.string())],

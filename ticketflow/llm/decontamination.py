@@ -27,11 +27,11 @@ CELL_WORDS, SHORT_CELLS, LONG_CELLS = 4, 5, 10
 #: Items of fewer words are compared with short passages, others with long ones.
 LONG_ITEM_WORDS = 28
 #: Longer items are searched by parts of this many words at most.
-PART_WORDS = 60
+PART_WORDS = 40
 #: Dimensions of the latent space, and documents whose passages it is fitted on (with every benchmark item).
 DIMENSIONS, FIT_DOCUMENTS = 64, 4_000
 #: Least cosine of a passage and an item for their words to be compared.
-LEAST_COSINE = 0.75
+LEAST_COSINE = 0.7
 #: Benchmark items that are searched for at once; more are searched block by block.
 ITEM_BLOCK = 2_000
 
@@ -238,6 +238,9 @@ def _fit(docs: DataFrame, sample: DataFrame, index: ItemIndex, documents: int) -
         # Items and corpus count alike, so the space has room for both.
         return corpus / max(np.linalg.norm(corpus), 1e-9) + items / max(np.linalg.norm(items), 1e-9)
 
+    if len(index.vocabulary) <= DIMENSIONS:  # few words need no smaller space than their own
+        index.set_latent(np.diag(index.weights))
+        return index
     width = min(len(index.vocabulary), DIMENSIONS + 16)
     basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(index.vocabulary), width)))[0]
     for _ in range(2):
