@@ -11,7 +11,7 @@ from ticketflow.operators.enrich import enrich
 from ticketflow.plans import file_reports, topic_reports
 from ticketflow.session import new_run_folder
 from ticketflow.sources import file_topic_stream, read_routing_rules, read_sla_rules, read_ticket_messages
-from ticketflow.streaming import pipeline, stateful
+from ticketflow.streaming import jobs, pipeline, stateful
 
 
 @pytest.fixture(scope="module")
@@ -224,3 +224,15 @@ def test_main_job_on_odd_tables_equals_batch(spark, odd):
     streamed = jobs.stream_tickets_to_json(spark, odd)
     assert streamed.where(F.col("processed_at").isNull()).count() == 0
     assert spark_rows(streamed.drop("processed_at")) == spark_rows(batch_enriched(spark, odd).drop("processed_at"))
+
+
+def test_jobs_read_a_topic_table_of_several_files(spark, small, tmp_path):
+    root = str(tmp_path)
+    whole = spark.read.parquet(f"{small}/ticket_messages.parquet")
+    whole.repartition(3).write.parquet(f"{root}/ticket_messages.parquet")
+    for rules in ("routing_rules", "sla_rules"):
+        spark.read.parquet(f"{small}/{rules}.parquet").write.parquet(f"{root}/{rules}.parquet")
+    assert jobs.stream_tickets_to_parquet(spark, root).count() == whole.count()
+    for job in (jobs.stream_ticket_metrics, jobs.approx_heavy_customers, jobs.urgent_ticket_alerts):
+        columns = [c for c in job(spark, small).columns if c != "processed_at"]
+        assert spark_rows(job(spark, root), columns) == spark_rows(job(spark, small), columns)

@@ -34,12 +34,14 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def floor_time(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned bucket of ``seconds`` holding ``ts`` (UTC-exact)."""
     step = seconds * MICROS_PER_SECOND
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(step)).cast("long") * F.lit(step))
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400 * MICROS_PER_SECOND)).cast("int"))
+    day, micros = F.lit(86_400 * MICROS_PER_SECOND), F.unix_micros(ts)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
 
 
 def add_hours(ts: Column, hours: Column) -> Column:

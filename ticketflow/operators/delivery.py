@@ -24,17 +24,17 @@ def reconcile_deliveries(send_log: DataFrame, messages: DataFrame) -> DataFrame:
     Each side is reduced before any join: the log to one row per ticket, the
     acknowledged positions to a semi-join flag, and the topic to one count per
     key. The joins then run on ticket ids and record positions, both shuffled
-    by hash, with no side assumed small.
+    by hash, with no side assumed small. Repeated log rows change no maximum or
+    minimum, so they stay in.
     """
-    log = send_log.distinct()
-    acks = log.where(F.col("status") == "acked").select("ticket_id", "topic", "partition", "offset")
+    acks = send_log.where(F.col("status") == "acked").select("ticket_id", "topic", "partition", "offset")
     positions = messages.select("topic", "partition", "offset")
     ack_checks = (
         acks.join(positions.withColumn("_found", F.lit(True)), ["topic", "partition", "offset"], "left")
         .groupBy("ticket_id")
         .agg(F.min(F.coalesce("_found", F.lit(False))).alias("ack_found"))
     )
-    per_ticket = log.groupBy("ticket_id").agg(
+    per_ticket = send_log.groupBy("ticket_id").agg(
         F.max("attempt").alias("attempts"),
         F.max((F.col("status") == "acked").cast("int")).alias("_acked"),
     )

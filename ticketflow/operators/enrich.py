@@ -23,9 +23,6 @@ from ticketflow.model import (
     SLA_SCHEMA,
 )
 
-# Largest rule table that is broadcast to every task.
-MAX_BROADCAST_RULES = 100_000
-
 
 def default_routing_rules(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(DEFAULT_ROUTING.items()), ROUTING_SCHEMA)
@@ -35,11 +32,7 @@ def default_sla_rules(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(DEFAULT_SLA_HOURS.items()), SLA_SCHEMA)
 
 
-def _is_small(table: DataFrame, limit: int) -> bool:
-    return table.limit(limit + 1).count() <= limit
-
-
-def _lookup(df: DataFrame, rules: DataFrame, key: str, value: str, default, limit: int) -> DataFrame:
+def _lookup(df: DataFrame, rules: DataFrame, key: str, value: str, default) -> DataFrame:
     """Left-join one rule value per exact key match; unmatched rows get ``default``."""
     table = (
         rules.where(F.col(key).isNotNull())
@@ -47,8 +40,6 @@ def _lookup(df: DataFrame, rules: DataFrame, key: str, value: str, default, limi
         .agg(F.min(value).alias("_rule_value"))
         .withColumnRenamed(key, "_rule_key")
     )
-    if _is_small(table, limit):
-        table = F.broadcast(table)
     joined = df.join(table, df[key] == table["_rule_key"], "left")
     return joined.withColumn(f"_rule_{value}", F.coalesce(F.col("_rule_value"), F.lit(default))).drop(
         "_rule_key", "_rule_value"
@@ -60,8 +51,6 @@ def enrich(
     routing_rules: DataFrame,
     sla_rules: DataFrame,
     processed_at: Column | None = None,
-    *,
-    max_broadcast_rows: int = MAX_BROADCAST_RULES,
 ) -> DataFrame:
     """Append ``support_team``, ``sla_hours`` and ``processed_at``, keeping every row.
 
@@ -72,8 +61,8 @@ def enrich(
     stamp = processed_at if processed_at is not None else F.current_timestamp()
     kept = [c for c in tickets.columns if c not in ENRICHED_COLUMNS]
     out = tickets.select(*kept)
-    out = _lookup(out, routing_rules, "request_type", "support_team", DEFAULT_TEAM, max_broadcast_rows)
-    out = _lookup(out, sla_rules, "priority", "sla_hours", FALLBACK_SLA_HOURS, max_broadcast_rows)
+    out = _lookup(out, routing_rules, "request_type", "support_team", DEFAULT_TEAM)
+    out = _lookup(out, sla_rules, "priority", "sla_hours", FALLBACK_SLA_HOURS)
     return out.select(
         *kept,
         F.col("_rule_support_team").alias("support_team"),

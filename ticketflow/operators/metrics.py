@@ -27,22 +27,16 @@ def ticket_metrics(enriched: DataFrame) -> DataFrame:
 def metrics_rollup(enriched: DataFrame) -> DataFrame:
     """Detail rows, one subtotal per team and a grand total, told apart by ``level``.
 
-    A single ROLLUP over (team, type, priority) computes all three levels in
-    one aggregation; the team-and-type level it also produces is dropped.
+    The detail rows are counted once; subtotals and total add up these few
+    rows. Without any record the total is 0.
     """
-    rolled = (
-        enriched.rollup("support_team", "request_type", "priority")
-        .agg(F.count("ticket_id").alias("total_tickets"), F.grouping_id().alias("_gid"))
-    )
-    level = (
-        F.when(F.col("_gid") == 0, F.lit("detail"))
-        .when(F.col("_gid") == 3, F.lit("team"))
-        .when(F.col("_gid") == 7, F.lit("total"))
-    )
+    detail = ticket_metrics(enriched)
+    nothing = F.lit(None).cast("string")
+    total = F.coalesce(F.sum("total_tickets"), F.lit(0)).alias("total_tickets")
     return (
-        rolled.where(F.col("_gid").isin(0, 3, 7))
-        .select(level.alias("level"), "request_type", "priority", "support_team",
-                F.col("total_tickets").cast("long").alias("total_tickets"))
+        detail.select(F.lit("detail").alias("level"), "request_type", "priority", "support_team", "total_tickets")
+        .union(detail.groupBy("support_team").agg(total).select(F.lit("team"), nothing, nothing, "support_team", "total_tickets"))
+        .union(detail.agg(total).select(F.lit("total"), nothing, nothing, nothing, "total_tickets"))
     )
 
 

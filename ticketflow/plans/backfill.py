@@ -15,15 +15,20 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticketflow.functions.event_time import utc_date
-from ticketflow.model import RECORD_KEY, TICKET_FIELDS
+from ticketflow.model import ENRICHED_SCHEMA, MESSAGE_SCHEMA, RECORD_KEY, TICKET_FIELDS
 from ticketflow.operators.enrich import enrich
 from ticketflow.operators.parse import parse_messages
 from ticketflow.session import new_run_folder, shared_root
 from ticketflow.sources import read_routing_rules, read_sla_rules, read_ticket_messages
 
 OUTPUT_COLUMNS = (*RECORD_KEY, *TICKET_FIELDS, "support_team", "sla_hours", "processed_at")
+_STORED_SCHEMA = T.StructType(
+    [f for f in MESSAGE_SCHEMA.fields if f.name in RECORD_KEY]
+    + [*ENRICHED_SCHEMA.fields, T.StructField("record_ts", T.TimestampType()), T.StructField("record_date", T.DateType())]
+)
 
 
 def _in_range(ts, start: dt.datetime, end: dt.datetime):
@@ -41,7 +46,9 @@ def backfill(records: DataFrame, routing: DataFrame, sla: DataFrame, start: dt.d
     )
     try:
         existing = spark.read.parquet(output)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = None
     if existing is not None:
         first_day = utc_date(F.lit(start))
@@ -63,7 +70,7 @@ def read_range(spark: SparkSession, output: str, start: dt.datetime, end: dt.dat
     """The backfilled rows whose record time lies in [start, end)."""
     first_day = utc_date(F.lit(start))
     last_day = utc_date(F.lit(end) - F.expr("INTERVAL 1 MICROSECOND"))
-    rows = spark.read.parquet(output)
+    rows = spark.read.schema(_STORED_SCHEMA).parquet(output)
     return rows.where(
         (F.col("record_date") >= first_day) & (F.col("record_date") <= last_day) & _in_range(F.col("record_ts"), start, end)
     ).select(*OUTPUT_COLUMNS)

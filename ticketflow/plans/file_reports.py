@@ -9,6 +9,7 @@ from ticketflow.operators import delivery, metrics, parse, versions
 from ticketflow.operators.encode import encode_tickets
 from ticketflow.model import TICKET_FIELDS
 from ticketflow.operators.enrich import enrich
+from ticketflow.session import new_run_folder
 from ticketflow.sources import (
     read_routing_rules,
     read_send_log,
@@ -119,8 +120,13 @@ def file_ticket_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_tickets_to_topic(spark: SparkSession, root: str) -> DataFrame:
-    """Dropped ticket rows as keyed JSON records, ready to publish to a topic."""
-    return encode_tickets(read_ticket_files(spark, root))
+    """Publish dropped ticket rows as keyed JSON records to a file-backed topic; return what it holds.
+
+    :func:`publish_ticket_files` sends the same records to a broker.
+    """
+    records, topic = encode_tickets(read_ticket_files(spark, root)), new_run_folder(spark, "publish_tickets_to_topic")
+    records.write.parquet(topic)
+    return spark.read.schema(records.schema).parquet(topic)
 
 
 def publish_ticket_files(spark: SparkSession, root: str, bootstrap_servers: str, topic: str) -> DataFrame:

@@ -9,6 +9,8 @@ checkpoints go to a new folder under the session's shared checkpoint root.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import types as T
@@ -18,10 +20,11 @@ from ticketflow.operators.encode import encode_tickets
 from ticketflow.operators.enrich import enrich
 from ticketflow.operators.parse import parse_messages, with_event_times
 from ticketflow.session import new_run_folder
-from ticketflow.sources import file_topic_stream, read_routing_rules, read_sla_rules
+from ticketflow.sources import file_topic_stream, read_routing_rules, read_sla_rules, read_ticket_messages
 from ticketflow.streaming import pipeline, sinks, stateful
 
-TOPIC_TABLE = "ticket_messages.parquet"
+# A pattern rather than a path: it matches a table that is one file as well as one that is a folder of files.
+TOPIC_TABLE = "ticket_messages.parque[t]"
 
 ALERT_SCHEMA = T.StructType(
     [f for f in MESSAGE_SCHEMA.fields if f.name in RECORD_KEY] + list(ENRICHED_SCHEMA.fields)
@@ -30,8 +33,9 @@ RECORD_SCHEMA = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in ("ke
 
 
 def topic_records(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic records stored under ``root``, as a stream."""
-    return file_topic_stream(spark, root, file_glob=TOPIC_TABLE, max_files_per_trigger=max_files_per_trigger)
+    """The topic records stored under ``root``, as a stream. A missing table is an error."""
+    read_ticket_messages(spark, root)
+    return file_topic_stream(spark, f"{root}/{TOPIC_TABLE}", max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_tickets_to_json(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +128,7 @@ def approx_heavy_customers(spark: SparkSession, root: str, min_share: float = 0.
     """Customers sending at least ``min_share`` of all ticket records, in one bounded-memory pass over the stream."""
     output = new_run_folder(spark, "approx_heavy_customers")
     parsed = parse_messages(topic_records(spark, root), keep=())
-    query = stateful.start_heavy_hitter_summary(parsed, "customer_id", output, trigger=pipeline.AVAILABLE_NOW)
+    capacity = math.ceil(20 / min_share)  # counts are short by a twentieth of the least share at most
+    query = stateful.start_heavy_hitter_summary(parsed, "customer_id", output, capacity, trigger=pipeline.AVAILABLE_NOW)
     pipeline.await_all(spark, [query])
-    return stateful.read_heavy_hitters(spark, output, "customer_id", min_share)
+    return stateful.read_heavy_hitters(spark, output, "customer_id", min_share, capacity)
