@@ -3,7 +3,9 @@
 The two classifiers see different views of a document: its words and style, and
 what is known of its page. Each is trained on labelled documents and on those
 unlabelled ones that the other is sure of. A calibration on labelled documents
-that neither has seen combines their scores.
+that neither has seen combines their scores. A classifier weighs only the terms
+whose presence goes most with the labels: most words occur in a few documents,
+and a classifier of all words would learn those documents by heart.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +26,13 @@ FIT_DOCUMENTS = 8_000
 ROUNDS = 2
 #: A classifier passes on its label for a document from this probability on.
 CONFIDENT = 0.95
-#: The two views of a document and the number of features that each one's terms are hashed to.
-VIEWS = {"text": 1 << 16, "page": 1 << 12}
+VIEWS = ("text", "page")
+#: Terms that a classifier weighs: those with the highest chi-squared statistic on its labelled documents.
+WEIGHED_TERMS = 300
 
 
 class QualityModel(NamedTuple):
+    terms: PipelineModel
     text: LogisticRegressionModel
     page: LogisticRegressionModel
     both: PipelineModel
@@ -40,7 +44,7 @@ def _level(name: str, value: Column) -> Column:
 
 
 def document_views(docs: DataFrame, text_column: str, id_column: str, page_columns: tuple[str, ...]) -> DataFrame:
-    """``(id, text_view, page_view)``: hashed terms of the text, and of page columns and layout."""
+    """``(id, text_terms, page_terms)``: terms of the text, and of page columns and layout."""
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.array(*[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in page_columns]).alias("page"))
     rows = rows.withColumns({"words": F.split(F.lower("text"), r"[^\p{L}]+"), "length": F.length("text") + F.lit(1)})
@@ -51,16 +55,22 @@ def document_views(docs: DataFrame, text_column: str, id_column: str, page_colum
         _level("#distinct", F.size("distinct") / F.size("words")),
     )
     layout = F.array(_level("#length", F.col("length")), _level("#lines", F.regexp_count("text", F.lit("\n")) / F.col("length")))
-    terms = rows.withColumn("distinct", distinct).select(
-        "id", F.concat("distinct", style).alias("text_terms"), F.concat("page", layout).alias("page_terms")
-    )
-    for view, features in VIEWS.items():
-        terms = HashingTF(inputCol=f"{view}_terms", outputCol=f"{view}_view", numFeatures=features, binary=True).transform(terms)
-    return terms.select("id", "text_view", "page_view")
+    return rows.withColumn("distinct", distinct).select("id", F.concat("distinct", style).alias("text_terms"), F.concat("page", layout).alias("page_terms"))
+
+
+def _telling_terms(labelled: DataFrame, view: str) -> CountVectorizerModel:
+    """Choose the terms to weigh. The result turns ``text_terms`` into the vector ``text_view``, and so on."""
+    classes = labelled.agg(F.count("*").alias("docs"), F.sum("label").alias("good")).first()
+    terms = labelled.select("label", F.explode(F.array_distinct(f"{view}_terms")).alias("term")).groupBy("term")
+    terms = terms.agg(F.count("*").alias("n"), F.sum("label").alias("good"))
+    difference = F.col("good") * classes.docs - F.col("n") * classes.good
+    chi_squared = F.try_divide(difference * difference, F.col("n") * (classes.docs - F.col("n")))
+    chosen = terms.orderBy(chi_squared.desc_nulls_last(), "term").limit(WEIGHED_TERMS).collect()
+    return CountVectorizerModel.from_vocabulary([t.term for t in chosen], f"{view}_terms", f"{view}_view", binary=True)
 
 
 def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
-    learner = LogisticRegression(featuresCol=f"{view}_view", labelCol="label", regParam=0.002, maxIter=40)
+    learner = LogisticRegression(featuresCol=f"{view}_view", labelCol="label", regParam=0.002, maxIter=20)
     return learner.setRawPredictionCol(f"{view}_raw").setProbabilityCol(f"{view}_probability").setPredictionCol(f"{view}_label").fit(rows)
 
 
@@ -88,10 +98,13 @@ def train_quality(
     views = document_views(docs.join(drawn.select(id_column).distinct(), id_column, "left_semi"), text_column, id_column, page_columns)
     views = tables.save(views.join(drawn.select(F.col(id_column).alias("id"), "label").distinct(), "id"), "views")
     held = hash_share("id", seed=1) < 0.25
-    labelled, calibration = views.where(F.col("label").isNotNull() & ~held), views.where(F.col("label").isNotNull() & held)
-    unlabelled = views.where("label is null").drop("label")
-    if any(part.select("label").distinct().count() < 2 for part in (labelled, calibration)):
+    known = views.where("label is not null")
+    if any(known.where(part).select("label").distinct().count() < 2 for part in (held, ~held)):
         return None
+    terms = PipelineModel([_telling_terms(known.where(~held), view) for view in VIEWS])
+    weighed = tables.save(terms.transform(views).select("id", "label", "text_view", "page_view"), "weighed")
+    labelled, calibration = weighed.where(F.col("label").isNotNull() & ~held), weighed.where(F.col("label").isNotNull() & held)
+    unlabelled = weighed.where("label is null").drop("label")
 
     text, page = _fit(labelled, "text"), _fit(labelled, "page")
     for _ in range(ROUNDS):
@@ -101,7 +114,7 @@ def train_quality(
         text, page = _fit(labelled.unionByName(lent["page"]), "text"), _fit(labelled.unionByName(lent["text"]), "page")
     both = VectorAssembler(inputCols=["text_margin", "page_margin"], outputCol="margins")
     rows = both.transform(_margins(calibration, text, page))
-    return QualityModel(text, page, PipelineModel([both, LogisticRegression(featuresCol="margins", labelCol="label").fit(rows)]))
+    return QualityModel(terms, text, page, PipelineModel([both, LogisticRegression(featuresCol="margins", labelCol="label").fit(rows)]))
 
 
 def score_quality(
@@ -124,6 +137,7 @@ def score_quality(
     if model is None:
         nothing = F.lit(None).cast("double")
         return docs.select(id_column, nothing.alias("text_margin"), nothing.alias("page_margin"), nothing.alias("score"), F.lit(True).alias("kept"))
-    scored = model.both.transform(_margins(document_views(docs, text_column, id_column, page_columns), model.text, model.page))
+    views = model.terms.transform(document_views(docs, text_column, id_column, page_columns))
+    scored = model.both.transform(_margins(views, model.text, model.page))
     score = vector_to_array("probability")[1]
     return scored.select(F.col("id").alias(id_column), "text_margin", "page_margin", score.alias("score"), (score >= least_score).alias("kept"))
