@@ -124,3 +124,18 @@ def test_backfill_replaces_its_range(spark, small):
     assert rows.select("topic", "partition", "offset").distinct().count() == records.count()
     in_part = backfill.read_range(spark, output, *part).count()
     assert in_part == records.where((records.timestamp >= part[0]) & (records.timestamp < part[1])).count()
+
+    # Records of one day are gone at the source: the day is emptied, and other days stay.
+    day = (t0 + dt.timedelta(days=6), t0 + dt.timedelta(days=7))
+    rest = records.where((records.timestamp < day[0]) | (records.timestamp >= day[1]))
+    assert 0 < rest.count() < records.count()
+    backfill.backfill(rest, routing, sla, *day, output)
+    assert backfill.read_range(spark, output, *day).count() == 0
+    assert backfill.read_range(spark, output, *whole).count() == rest.count()
+
+
+def test_backfill_of_nothing(spark, small):
+    from ticketflow.plans import backfill
+
+    before = (dt.datetime(1999, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(1999, 1, 2, tzinfo=dt.timezone.utc))
+    assert backfill.backfill_time_range(spark, small, *before).count() == 0

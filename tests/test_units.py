@@ -100,6 +100,24 @@ def test_lenient_json_parsing(spark):
     assert_same(actual, expected_rows(expected))
 
 
+def test_parsed_members_are_exact(spark):
+    # Made-up payloads: pasted JSON and logs as text, long numbers, text after an object.
+    texts = ["[log] \\ud83d\\ude4f", "[log] \\ud83d\\ude4f\nnext", '{"a": 1.50}', '["\\u00011.5"]', "\x011.5", "\U0001f64f ] } \\"]
+    payloads = [json.dumps({"request": text, "customer_id": 0.5}) for text in texts]
+    numbers = ["12345678901234567890.1230", "1.50", "-2e400", '{"a":[1.10,"\U0001f64f 1.5"]}', "[7]", "true"]
+    payloads += ['{"request": %s, "ticket_id": "T 1.5"}' % n for n in numbers]
+    rows = parse.parse_messages(messages(spark, payloads)).orderBy("offset").collect()
+    assert [r.request for r in rows] == texts + numbers
+    assert {r.customer_id for r in rows[: len(texts)]} == {"0.5"} and {r.ticket_id for r in rows[len(texts) :]} == {"T 1.5"}
+    bad = ['{"a":1}{"b":2}', '{"a":1} junk}', '{"a":1},{"_end":"1"}', '{"a":1}]', "[{}]", "null", '{"a":01.5}', '{"a":1', '"{}"', "{},"]
+    assert {r.payload_kind for r in parse.parse_messages(messages(spark, bad)).collect()} == {"malformed"}
+
+
+def test_profile_counts_payloads_that_repeat_a_name(spark):
+    parsed = parse.parse_messages(messages(spark, ['{"a": 1, "b": null, "a": "x"}', '{"a": null, "a": 2}', "{}"]))
+    assert {tuple(r) for r in quality.payload_field_profile(parsed).collect()} == {("a", 2, 0, 1), ("b", 1, 1, 0)}
+
+
 def test_message_error_codes(spark):
     payloads = [
         None, " \t\n", "ping", "[]",

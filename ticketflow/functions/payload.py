@@ -14,21 +14,27 @@ from pyspark.sql import types as T
 
 from ticketflow.model import TICKET_FIELDS, TICKET_SCHEMA
 
-CORRUPT_COLUMN = "_corrupt_record"
-
-# The ticket fields plus a column that receives text JSON cannot read as an object.
-_PARSE_SCHEMA = T.StructType(list(TICKET_SCHEMA.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+# The ticket fields, and the member that marks the end of a payload.
+_END = "_end"
+_PARSE_SCHEMA = T.ArrayType(T.StructType(list(TICKET_SCHEMA.fields) + [T.StructField(_END, T.StringType(), True)]))
 
 # Strict JSON: no single quotes, NaN, leading zeros or raw control characters.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
     "allowUnquotedControlChars": "false",
 }
 
+# A number with a fraction or exponent, as a value. It may also match inside a string.
+_MAYBE_DECIMAL = r"[:,\[][ \t\r\n]*-?[0-9]+[.eE]"
+# From the end of the last match: anything but numbers, strings as a whole, then a number that is a value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n]*[,}\]])"
+)
+
 # Kinds of payload, as told apart by the parser.
 EMPTY = "empty"
 MALFORMED = "malformed"
@@ -49,24 +55,27 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"^[ \t\r\n]*$")
 
 
-def parse_ticket_struct(text: Column) -> Column:
-    """``from_json`` against the ticket schema plus a corrupt-record column."""
-    return F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
+def _end_mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def payload_kind(text: Column, parsed: Column) -> Column:
-    """'empty', 'malformed' or 'object' for a decoded payload and its parse.
+def parse_ticket_struct(text: Column) -> Column:
+    """``from_json`` of a payload against the ticket schema, as the first element of an array.
 
-    The JSON reader stops after the first complete object and ignores what
-    follows; a single object must end with its closing brace (white space
-    aside), so text with anything after it is malformed.
+    The reader stops after the first complete value and ignores what follows,
+    so a payload is read as ``[payload, {"_end": <its hash>}]``: only a single
+    object leaves exactly two elements, the second being that mark. The reader
+    also rounds numbers with a fraction or exponent; payloads that may hold some
+    have their numbers turned into strings that start with U+0001.
     """
-    return (
-        F.when(is_blank(text), F.lit(EMPTY))
-        .when(parsed.isNull() | parsed[CORRUPT_COLUMN].isNotNull(), F.lit(MALFORMED))
-        .when(~text.rlike(r"\}[ \t\r\n]*$"), F.lit(MALFORMED))
-        .otherwise(F.lit(OBJECT))
-    )
+    exact = F.when(text.rlike(_MAYBE_DECIMAL), F.regexp_replace(text, _NEXT_NUMBER, r'$1"\\u0001$2"')).otherwise(text)
+    return F.from_json(F.concat(F.lit("["), exact, F.lit(f',{{"{_END}":"'), _end_mark(text), F.lit('"}]')), _PARSE_SCHEMA, _JSON_OPTIONS)
+
+
+def payload_kind(text: Column, parsed: Column) -> Column:
+    """'empty', 'malformed' or 'object' for a decoded payload and its parse."""
+    single = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1))[_END] == _end_mark(text))
+    return F.when(is_blank(text), F.lit(EMPTY)).when(single, F.lit(OBJECT)).otherwise(F.lit(MALFORMED))
 
 
 def decode_astral_escapes(text: Column) -> Column:
@@ -89,17 +98,26 @@ def decode_astral_escapes(text: Column) -> Column:
     return F.when(text.rlike(_SURROGATE_PAIR), decoded).otherwise(text)
 
 
-def member_text(value: Column) -> Column:
-    """A parsed member as text: nested JSON keeps its characters unescaped."""
-    return F.when(value.startswith("{") | value.startswith("["), decode_astral_escapes(value)).otherwise(value)
+def member_text(text: Column, name: str, value: Column) -> Column:
+    """Member ``name`` of payload ``text`` as text: a string as it is, anything else as its compact JSON.
+
+    ``value`` is what the parse gave. Only numbers and nested members need a
+    repair. The few values that look like one are read again for their type, as
+    a string may hold the same characters.
+    """
+    number = value.startswith("\x01")
+    nested = (value.startswith("{") | value.startswith("[")) & (value.contains(r"\u0001") | value.rlike(_SURROGATE_PAIR))
+    kind = F.schema_of_variant(F.from_json(text, f"{name} variant", _JSON_OPTIONS)[name])
+    is_string = F.coalesce(kind == "STRING", F.lit(False))
+    numbers_restored = F.regexp_replace(value, r'"\\u0001(-?[0-9][0-9.eE+-]*)"', "$1")
+    repaired = F.when(is_string, value).when(number, F.substring(value, 2, 1 << 30)).otherwise(decode_astral_escapes(numbers_restored))
+    return F.when(number | nested, repaired).otherwise(value)
 
 
-def ticket_fields(parsed: Column, kind: Column) -> list[Column]:
+def ticket_fields(text: Column, parsed: Column, kind: Column) -> list[Column]:
     """The six ticket fields of a parse, all NULL unless the payload is an object."""
-    return [
-        F.when(kind == OBJECT, member_text(parsed[name])).alias(name)
-        for name in TICKET_FIELDS
-    ]
+    fields = F.get(parsed, F.lit(0))
+    return [F.when(kind == OBJECT, member_text(text, name, fields[name])).alias(name) for name in TICKET_FIELDS]
 
 
 def ticket_key(ticket_id: Column) -> Column:

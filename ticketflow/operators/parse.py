@@ -49,7 +49,7 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("timestamp", "k
     with_kind = parsed.select("*", kind.alias("payload_kind"))
     return with_kind.select(
         *carried, "payload", "payload_kind",
-        *ticket_fields(F.col("_parsed"), F.col("payload_kind")),
+        *ticket_fields(F.col("payload"), F.col("_parsed"), F.col("payload_kind")),
     )
 
 

@@ -62,32 +62,21 @@ def key_payload_mismatch(parsed: DataFrame) -> DataFrame:
     )
 
 
-PAYLOAD_PROFILE_SQL = """
-SELECT e.key AS field,
-       count(*) AS records,
-       count_if(is_variant_null(e.value)) AS null_values,
-       count_if(NOT is_variant_null(e.value) AND schema_of_variant(e.value) <> 'STRING') AS non_string_values
-FROM {objects} AS o, LATERAL variant_explode(o.doc) AS e
-GROUP BY e.key
-"""
-
-
 def payload_field_profile(parsed: DataFrame) -> DataFrame:
     """Top-level JSON members of object payloads: how often present, null, or not a string.
 
-    Object payloads are parsed to VARIANT and exploded into members, then
-    counted per member name with map-side combining, so the shuffle carries one
-    row per name per task. A VARIANT object holds each name once (payloads with
-    a repeated name do not parse to VARIANT and are left out).
+    Members are counted per name with map-side combining, so the shuffle carries
+    one row per name per task. A name that a payload repeats counts once, with
+    its last value. A payload with a nested object that repeats a name is read
+    only if the session sets ``spark.sql.variant.allowDuplicateKeys``.
     """
-    objects = parsed.where(F.col("payload_kind") == OBJECT).select(
-        F.try_parse_json("payload").alias("doc")
-    ).where(F.col("doc").isNotNull())
-    spark = parsed.sparkSession
-    out = spark.sql(PAYLOAD_PROFILE_SQL, objects=objects)
-    return out.select(
-        "field",
-        F.col("records").cast("long"),
-        F.col("null_values").cast("long"),
-        F.col("non_string_values").cast("long"),
+    members = F.from_json("payload", "map<string,variant>")
+    entries = parsed.where(F.col("payload_kind") == OBJECT).select(F.map_entries(members).alias("entries"))
+    later = F.expr("filter(entries, (e, i) -> array_position(slice(transform(entries, x -> x.key), i + 2, size(entries)), e.key) = 0)")
+    rows = entries.select(F.inline(F.when(F.size(F.array_distinct("entries.key")) < F.size("entries"), later).otherwise(F.col("entries"))))
+    is_null = F.expr("value IS NULL OR is_variant_null(value)")
+    return rows.groupBy(F.col("key").alias("field")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(is_null).alias("null_values"),
+        F.count_if(~is_null & (F.schema_of_variant("value") != "STRING")).alias("non_string_values"),
     )
