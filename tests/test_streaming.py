@@ -88,6 +88,7 @@ def test_metrics_snapshot_equals_batch_after_restart(spark, small, staged):
     run_once()
     expected = spark_rows(metrics.ticket_metrics(batch_enriched(spark, small)))
     assert spark_rows(stateful.read_metrics_snapshot(spark, f"{run}/out")) == expected
+    assert spark.read.parquet(f"{run}/out/metrics").select("batch").distinct().count() == 2
 
 
 def test_ticket_state_matches_batch_whatever_the_split(spark, small, staged):
@@ -101,6 +102,8 @@ def test_ticket_state_matches_batch_whatever_the_split(spark, small, staged):
         pipeline.await_all(spark, [q])
     expected = spark_rows(file_reports.latest_ticket_state(spark, small))
     assert spark_rows(stateful.read_ticket_state(spark, f"{run}/out")) == expected
+    stored = spark.read.parquet(f"{run}/out/ticket_state")
+    assert stored.count() == stored.select("ticket_id").distinct().count() == len(expected)
 
 
 def test_escalation_alerts_match_batch(spark, medium):
@@ -154,7 +157,8 @@ def test_heavy_hitters_over_a_stream_keep_their_bounds(spark, small, staged):
         assert counts[cid] - n / (capacity + 1) <= est <= counts[cid]
 
 
-def test_closed_hours_emit_once_and_drop_late_records(spark):
+@pytest.mark.parametrize("dated_ahead", [False, True])
+def test_closed_hours_emit_once_and_drop_late_records(spark, dated_ahead):
     import datetime as dt
     import json
 
@@ -169,7 +173,8 @@ def test_closed_hours_emit_once_and_drop_late_records(spark):
         rows = []
         for i, ts in enumerate(created):
             value = json.dumps({"ticket_id": f"TCK-{offset + i}", "created_at": ts.isoformat(), "request_type": "BUG"})
-            rows.append((None, value.encode(), "t", 0, offset + i, dt.datetime(2026, 3, 2, tzinfo=utc), 0))
+            sent = min(ts, h + dt.timedelta(minutes=20)) if ts.year == 2099 else ts + dt.timedelta(seconds=5)
+            rows.append((None, value.encode(), "t", 0, offset + i, sent, 0))
         spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(arrivals)
 
     def run_once():
@@ -179,14 +184,17 @@ def test_closed_hours_emit_once_and_drop_late_records(spark):
         pipeline.await_all(spark, [q])
 
     h = dt.datetime(2026, 3, 1, 10, tzinfo=utc)
-    batch(0, [h + dt.timedelta(minutes=5), h + dt.timedelta(minutes=50)])
+    future = [dt.datetime(2099, 1, 1, 7, tzinfo=utc)] if dated_ahead else []
+    batch(0, [h + dt.timedelta(minutes=5), *future])
+    run_once()
+    batch(5, [h + dt.timedelta(minutes=50)])
     run_once()
     batch(10, [h + dt.timedelta(hours=3)])  # moves the watermark to 12:00
     run_once()
     batch(20, [h + dt.timedelta(minutes=30), h + dt.timedelta(hours=3, minutes=10)])  # 10:30 is now too late
     run_once()
     out = {(r.window_start.hour, r.request_type): r.records for r in stateful.read_closed_hour_counts(spark, f"{run}/out").collect()}
-    assert out == {(10, "BUG"): 2}
+    assert out == {(10, "BUG"): 2} | ({(7, "BUG"): 1} if dated_ahead else {})
 
 
 def test_console_sink_reports_every_record(spark, small, staged):

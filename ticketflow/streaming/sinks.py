@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -108,19 +107,9 @@ def publish_records(records: DataFrame, bootstrap_servers: str, topic: str) -> N
     )
 
 
-def overwrite_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch=<id>``, replacing only that partition.
-
-    Replaying a micro-batch after a restart rewrites the same partition, so the
-    result is the same whether or not the batch had been written before.
-    """
-    (
-        batch.withColumn("batch", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(path)
-    )
+def overwrite_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Write ``rows`` partitioned by ``column``, replacing only the partitions that occur in them."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 def read_committed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

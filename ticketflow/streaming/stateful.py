@@ -2,16 +2,18 @@
 
 Streaming aggregations keep their state in the checkpoint's state store, so a
 restart continues counting from the last committed micro-batch. What they emit
-is written per micro-batch as partition ``batch=<id>`` of a Parquet folder,
-replacing only that partition: a micro-batch replayed after a crash rewrites
-the same rows, so nothing is counted twice. Readers take the highest batch:
-the whole snapshot for metrics and summaries, the latest row per key for the
-ticket table and alerts.
+is stored so that a micro-batch replayed after a crash writes the same rows
+again, and nothing is counted twice:
+
+- metrics and summaries alternate between two snapshots, so the one before stays
+  readable while the next is written;
+- tickets and alerts are tables with one row per key, kept in hash buckets. A
+  micro-batch rewrites only the buckets that its keys fall in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +23,13 @@ from ticketflow.model import RECORD_KEY, TICKET_FIELDS, TICKET_SCHEMA
 from ticketflow.operators import heavy_hitters
 from ticketflow.operators.enrich import enrich
 from ticketflow.operators.metrics import METRIC_KEYS, ticket_metrics
-from ticketflow.streaming.sinks import overwrite_batch_partition, read_committed, sink_paths
+from ticketflow.session import shared_root
+from ticketflow.streaming.sinks import overwrite_partitions, read_committed, sink_paths
 
 _BATCH = T.StructField("batch", T.LongType(), True)
+_BUCKET = T.StructField("bucket", T.IntegerType(), True)
+#: Hash buckets of a table with one row per key. More buckets mean less to rewrite for a few changed keys.
+BUCKETS = 64
 METRICS_SCHEMA = T.StructType([
     T.StructField("request_type", T.StringType(), True),
     T.StructField("priority", T.StringType(), True),
@@ -37,14 +43,14 @@ STATE_SCHEMA = T.StructType(list(TICKET_SCHEMA.fields) + [
     T.StructField("versions", T.LongType(), True),
     T.StructField("last_partition", T.IntegerType(), True),
     T.StructField("last_offset", T.LongType(), True),
-    _BATCH,
+    _BUCKET,
 ])
 ESCALATION_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType(), True),
     T.StructField("window_start", T.TimestampType(), True),
     T.StructField("window_end", T.TimestampType(), True),
     T.StructField("tickets", T.LongType(), True),
-    _BATCH,
+    _BUCKET,
 ])
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType(), True),
@@ -54,10 +60,25 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def _latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    rows = read_committed(spark, path, schema)
-    latest = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-    return rows.withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n", "batch")
+def _write_snapshot(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store the snapshot of micro-batch N in place of that of N-2."""
+    overwrite_partitions(rows.withColumns({"batch": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % 2)}), path, "slot")
+
+
+def _merge_rows(changed: DataFrame, path: str, keys: list[str], schema: T.StructType, buckets: int) -> None:
+    """Put ``changed``, with one row per key, into the table at ``path`` in place of earlier rows of those keys.
+
+    Both the changed and the merged rows are checkpointed in the shared folder:
+    the first so that the stream's state is computed once, the second as the
+    write replaces files that the merge reads.
+    """
+    spark = changed.sparkSession
+    shared_root(spark)
+    columns = [field.name for field in schema.fields]
+    changed = changed.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).select(*columns).checkpoint()
+    touched = read_committed(spark, path, schema).join(F.broadcast(changed.select("bucket").distinct()), "bucket", "left_semi")
+    kept = touched.join(changed.select(*keys), keys, "left_anti").select(*columns)
+    overwrite_partitions(kept.unionByName(changed).repartition("bucket").checkpoint(), path, "bucket")
 
 
 # Metrics snapshots -----------------------------------------------------------
@@ -71,7 +92,7 @@ def start_metrics_snapshots(enriched: DataFrame, output_root: str, *, trigger: d
     path, checkpoint = sink_paths(output_root, "metrics")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch_partition(batch, path, batch_id)
+        _write_snapshot(batch, path, batch_id)
 
     writer = (
         ticket_metrics(enriched).writeStream.outputMode("complete")
@@ -92,13 +113,12 @@ def read_metrics_snapshot(spark: SparkSession, output_root: str) -> DataFrame:
 # Latest ticket state ---------------------------------------------------------
 
 def start_ticket_state(parsed: DataFrame, routing: DataFrame, sla: DataFrame, output_root: str, *,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, buckets: int = BUCKETS) -> StreamingQuery:
     """Merge the stream into a table keyed by ticket id holding each ticket's latest version.
 
     The state store keeps, per ticket id, the greatest (timestamp, partition,
     offset) record and the number of records; update mode emits the changed
-    tickets of each micro-batch, which are enriched and written as that
-    batch's partition. An older record can never replace a newer one, and the
+    tickets of each micro-batch, which are enriched and merged into the table. An older record can never replace a newer one, and the
     result does not depend on how records are split into micro-batches.
     """
     path, checkpoint = sink_paths(output_root, "ticket_state")
@@ -117,7 +137,7 @@ def start_ticket_state(parsed: DataFrame, routing: DataFrame, sla: DataFrame, ou
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch_partition(enrich(batch, routing, sla).drop("processed_at"), path, batch_id)
+        _merge_rows(enrich(batch, routing, sla), path, ["ticket_id"], STATE_SCHEMA, buckets)
 
     writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return (writer.trigger(**trigger) if trigger else writer).start()
@@ -126,16 +146,14 @@ def start_ticket_state(parsed: DataFrame, routing: DataFrame, sla: DataFrame, ou
 def read_ticket_state(spark: SparkSession, output_root: str) -> DataFrame:
     """The ticket table: one row per ticket id, its latest version."""
     path, _ = sink_paths(output_root, "ticket_state")
-    rows = _latest_per_key(spark, path, ["ticket_id"], STATE_SCHEMA)
-    return rows.select(
-        *TICKET_FIELDS, "support_team", "sla_hours", "versions", "last_partition", "last_offset"
-    )
+    return read_committed(spark, path, STATE_SCHEMA).drop("bucket")
 
 
 # Escalation alerts -----------------------------------------------------------
 
 def start_escalation_alerts(timed: DataFrame, output_root: str, threshold: int = 5, *,
-                            trigger: dict | None = None, watermark: str | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, watermark: str | None = None,
+                            buckets: int = BUCKETS) -> StreamingQuery:
     """Alert on customers with at least ``threshold`` distinct tickets in one UTC hour.
 
     (customer, hour, ticket) triples are de-duplicated in state, then counted
@@ -160,7 +178,7 @@ def start_escalation_alerts(timed: DataFrame, output_root: str, threshold: int =
         alerts = batch.where(F.col("tickets") >= threshold).select(
             "customer_id", "window_start", add_hours(F.col("window_start"), F.lit(1)).alias("window_end"), "tickets"
         )
-        overwrite_batch_partition(alerts, path, batch_id)
+        _merge_rows(alerts, path, ["customer_id", "window_start"], ESCALATION_SCHEMA, buckets)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return (writer.trigger(**trigger) if trigger else writer).start()
@@ -168,27 +186,31 @@ def start_escalation_alerts(timed: DataFrame, output_root: str, threshold: int =
 
 def read_escalation_alerts(spark: SparkSession, output_root: str) -> DataFrame:
     path, _ = sink_paths(output_root, "escalations")
-    return _latest_per_key(spark, path, ["customer_id", "window_start"], ESCALATION_SCHEMA).select(
-        "customer_id", "window_start", "window_end", "tickets"
-    )
+    return read_committed(spark, path, ESCALATION_SCHEMA).drop("bucket")
 
 
 # Watermarked hourly counts ---------------------------------------------------
 
 def start_closed_hour_counts(timed: DataFrame, output_root: str, by: str = "request_type", *,
                              watermark: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
-    """Hourly counts per ``by`` value, each emitted once when its hour closes.
-
-    An hour closes when the watermark (latest creation time seen minus
-    ``watermark``) passes its end; records arriving after that are dropped.
-    Append mode writes each closed hour exactly once.
+    """Hourly counts per ``by`` value, emitted when the hour closes.
+
+    A ticket's time is its creation time or, if that is later than the time
+    its record reached the topic, the latter: a wrong date in the future can't
+    move the watermark (the latest time seen minus ``watermark``) past other
+    tickets. An hour closes when the watermark passes its end; records arriving
+    after that are dropped. Tickets are counted in their hour of creation. One
+    dated ahead is emitted when the hour of its record closes, so the hour of
+    its date may come in several rows, which the reader adds up.
     """
+    hour = floor_time(F.col("created_ts"), 3600)
     counts = (
         timed.where(F.col("created_ts").isNotNull())
-        .withWatermark("created_ts", watermark)
-        .groupBy(F.window("created_ts", "1 hour").alias("w"), by)
+        .select(by, F.least("created_ts", "record_ts").alias("seen_ts"), hour.alias("window_start"))
+        .withWatermark("seen_ts", watermark)
+        .groupBy(F.window("seen_ts", "1 hour").alias("w"), "window_start", by)
         .agg(F.count(F.lit(1)).alias("records"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), by, "records")
+        .select("window_start", add_hours(F.col("window_start"), F.lit(1)).alias("window_end"), by, "records")
     )
     path, checkpoint = sink_paths(output_root, "hourly_counts")
     writer = (
@@ -200,7 +222,8 @@ def start_closed_hour_counts(timed: DataFrame, output_root: str, by: str = "requ
 
 def read_closed_hour_counts(spark: SparkSession, output_root: str) -> DataFrame:
     path, _ = sink_paths(output_root, "hourly_counts")
-    return read_committed(spark, path, HOURLY_SCHEMA)
+    rows = read_committed(spark, path, HOURLY_SCHEMA)
+    return rows.groupBy("window_start", "window_end", "request_type").agg(F.sum("records").alias("records"))
 
 
 # Urgent alerts ---------------------------------------------------------------
@@ -227,8 +250,8 @@ def start_heavy_hitter_summary(stream: DataFrame, column: str, output_root: str,
     """Keep a Misra-Gries summary of ``column`` over the stream, in bounded memory.
 
     Micro-batch N summarises its own rows per task, merges them with the
-    summary of batch N-1 (at most ``capacity`` counters) and writes the result
-    as partition ``batch=N``. State never exceeds ``capacity`` counters, and a
+    summary of batch N-1 (at most ``capacity`` counters) and stores the result in
+    place of the summary of batch N-2. State never exceeds ``capacity`` counters, and a
     replayed batch reads the same predecessor and writes the same summary.
     """
     path, checkpoint = sink_paths(output_root, "heavy_hitters")
@@ -236,9 +259,9 @@ def start_heavy_hitter_summary(stream: DataFrame, column: str, output_root: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         parts = heavy_hitters.summarise(batch, column, capacity)
         if batch_id > 0:
-            previous = read_committed(batch.sparkSession, path, SUMMARY_SCHEMA).where(F.col("batch") == batch_id - 1).drop("batch")
+            previous = read_committed(batch.sparkSession, path, SUMMARY_SCHEMA).where(F.col("batch") == batch_id - 1).drop("batch", "slot")
             parts = parts.unionByName(previous)
-        overwrite_batch_partition(heavy_hitters.merge(parts, capacity), path, batch_id)
+        _write_snapshot(heavy_hitters.merge(parts, capacity), path, batch_id)
 
     writer = stream.select(column).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return (writer.trigger(**trigger) if trigger else writer).start()
@@ -250,5 +273,5 @@ def read_heavy_hitters(spark: SparkSession, output_root: str, column: str, min_s
     path, _ = sink_paths(output_root, "heavy_hitters")
     summaries = read_committed(spark, path, SUMMARY_SCHEMA)
     last = summaries.agg(F.max("batch").alias("batch"))
-    latest = summaries.join(last, "batch").drop("batch")
+    latest = summaries.join(last, "batch").drop("batch", "slot")
     return heavy_hitters.hitters_of(latest, column, min_share, capacity)
