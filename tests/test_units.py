@@ -218,9 +218,15 @@ def test_enrich_keeps_rows_when_rules_repeat_keys(spark):
 def test_enrich_without_broadcast_matches(spark):
     rows = [(f"TCK-{i}", None, None, None, t, p) for i, (t, p) in enumerate([("BUG", "HIGH"), ("X", None)])]
     tickets = spark.createDataFrame(rows, TICKET_SCHEMA)
-    small = enrich(tickets, default_routing_rules(spark), default_sla_rules(spark)).drop("processed_at")
-    big = enrich(tickets, default_routing_rules(spark), default_sla_rules(spark), max_broadcast_rows=1).drop("processed_at")
-    assert sorted(small.collect()) == sorted(big.collect())
+    small = sorted(enrich(tickets, default_routing_rules(spark), default_sla_rules(spark)).drop("processed_at").collect())
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        big = enrich(tickets, default_routing_rules(spark), default_sla_rules(spark)).drop("processed_at").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert small == sorted(big)
 
 
 def test_kafka_paths_reach_the_kafka_data_source(spark):
