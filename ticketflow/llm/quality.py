@@ -29,6 +29,8 @@ CONFIDENT = 0.95
 VIEWS = ("text", "page")
 #: Terms that a classifier weighs: those with the highest chi-squared statistic on its labelled documents.
 WEIGHED_TERMS = 300
+#: Tasks of each of the many passes over the training documents, whose number is bounded.
+FIT_TASKS = 4
 
 
 class QualityModel(NamedTuple):
@@ -71,7 +73,7 @@ def _telling_terms(labelled: DataFrame, view: str) -> CountVectorizerModel:
 
 def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
     learner = LogisticRegression(featuresCol=f"{view}_view", labelCol="label", regParam=0.002, maxIter=20)
-    return learner.setRawPredictionCol(f"{view}_raw").setProbabilityCol(f"{view}_probability").setPredictionCol(f"{view}_label").fit(rows)
+    return learner.setRawPredictionCol(f"{view}_raw").setProbabilityCol(f"{view}_probability").setPredictionCol(f"{view}_label").fit(rows.coalesce(FIT_TASKS))
 
 
 def _margins(rows: DataFrame, text: LogisticRegressionModel, page: LogisticRegressionModel) -> DataFrame:
@@ -114,7 +116,7 @@ def train_quality(
         text, page = _fit(labelled.unionByName(lent["page"]), "text"), _fit(labelled.unionByName(lent["text"]), "page")
     both = VectorAssembler(inputCols=["text_margin", "page_margin"], outputCol="margins")
     rows = both.transform(_margins(calibration, text, page))
-    return QualityModel(terms, text, page, PipelineModel([both, LogisticRegression(featuresCol="margins", labelCol="label").fit(rows)]))
+    return QualityModel(terms, text, page, PipelineModel([both, LogisticRegression(featuresCol="margins", labelCol="label").fit(rows.coalesce(FIT_TASKS))]))
 
 
 def score_quality(
