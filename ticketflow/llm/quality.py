@@ -97,8 +97,10 @@ def train_quality(
     marked = tables.save(docs.select(id_column).join(known, id_column, "left"), "marked")
     # All rows without a label are one stratum, so its bound holds for them together.
     drawn = bounded_sample(marked, id_column, "label", FIT_DOCUMENTS)
-    views = document_views(docs.join(drawn.select(id_column).distinct(), id_column, "left_semi"), text_column, id_column, page_columns)
-    views = tables.save(views.join(drawn.select(F.col(id_column).alias("id"), "label").distinct(), "id"), "views")
+    # Three strata of bounded size: small enough to broadcast, so that no text is shuffled.
+    drawn = F.broadcast(drawn.select(F.col(id_column).alias("id"), "label").distinct())
+    chosen = docs.join(drawn, docs[id_column] == drawn["id"], "left_semi")
+    views = tables.save(document_views(chosen, text_column, id_column, page_columns).join(drawn, "id"), "views")
     held = hash_share("id", seed=1) < 0.25
     known = views.where("label is not null")
     if any(known.where(part).select("label").distinct().count() < 2 for part in (held, ~held)):
