@@ -60,6 +60,15 @@ SEND_LOG_SCHEMA = T.StructType([
     T.StructField("error", T.StringType(), True),
 ])
 
+# One row per status change of a ticket at the helpdesk.
+STATUS_CHANGE_SCHEMA = T.StructType([
+    T.StructField("change_id", T.LongType(), True),
+    T.StructField("ticket_id", T.StringType(), True),
+    T.StructField("status", T.StringType(), True),
+    T.StructField("support_team", T.StringType(), True),
+    T.StructField("changed_at", T.TimestampType(), True),
+])
+
 ROUTING_SCHEMA = T.StructType([
     T.StructField("request_type", T.StringType(), True),
     T.StructField("support_team", T.StringType(), True),

@@ -4,6 +4,7 @@ from ticketflow.sources.tables import (
     read_routing_rules,
     read_send_log,
     read_sla_rules,
+    read_status_changes,
     read_ticket_files,
     read_ticket_messages,
     table_path,
@@ -15,6 +16,7 @@ __all__ = [
     "read_routing_rules",
     "read_send_log",
     "read_sla_rules",
+    "read_status_changes",
     "read_ticket_files",
     "read_ticket_messages",
     "table_path",

@@ -14,6 +14,7 @@ from ticketflow.model import (
     ROUTING_SCHEMA,
     SEND_LOG_SCHEMA,
     SLA_SCHEMA,
+    STATUS_CHANGE_SCHEMA,
     TICKET_SCHEMA,
 )
 
@@ -37,6 +38,11 @@ def read_send_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SEND_LOG_SCHEMA).parquet(table_path(root, "send_log"))
 
 
+def read_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The helpdesk's status feed, one row per change of a ticket."""
+    return spark.read.schema(STATUS_CHANGE_SCHEMA).parquet(table_path(root, "ticket_status_changes"))
+
+
 def read_routing_rules(spark: SparkSession, root: str) -> DataFrame:
     """Request type -> support team."""
     return spark.read.schema(ROUTING_SCHEMA).parquet(table_path(root, "routing_rules"))
