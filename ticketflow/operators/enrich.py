@@ -2,10 +2,8 @@
 
 Rules are data: a table of request type -> team and one of priority -> hours.
 Matching is exact (case and spaces matter). A value with no rule, NULL
-included, gets the default team or the default hours. Rule tables are small;
-they are broadcast only after their row count is checked against a bound,
-and joined by a shuffle beyond it, so an oversized rule table degrades to a
-slower plan instead of exhausting executor memory.
+included, gets the default team or the default hours. Rule tables
+are reduced to one row per key first; Spark picks the join by their size.
 """
 
 from __future__ import annotations
