@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job by name."""
-    from ticketflow.plans import backfill, customer_reports, file_reports, quality_reports, topic_reports
+    from ticketflow.plans import backfill, customer_reports, file_reports, quality_reports, ticket_reports, topic_reports
     from ticketflow.streaming import jobs as stream_jobs
 
-    modules = (topic_reports, quality_reports, file_reports, customer_reports, backfill, stream_jobs)
+    modules = (topic_reports, quality_reports, file_reports, customer_reports, ticket_reports, backfill, stream_jobs)
     names = {
         "decode_payloads", "parse_ticket_payloads", "ticket_event_times", "topic_ticket_metrics",
         "ticket_metrics_rollup", "daily_team_metrics", "hourly_ticket_counts", "sliding_team_load",
@@ -32,6 +32,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "delivery_reconciliation", "send_error_summary", "topic_partition_stats", "dedupe_retried_messages",
         "priority_changes", "distinct_ticket_metrics", "customer_ticket_profile", "top_customers_by_tickets",
         "repeated_requests", "customer_ticket_bursts", "approx_distinct_customers_daily", "infer_request_type",
+        "sla_breaches", "daily_backlog", "routing_outcomes", "consolidate_tickets",
         "backfill_time_range", "stream_tickets_to_json", "stream_tickets_to_parquet", "stream_ticket_metrics",
         "upsert_ticket_state", "urgent_ticket_alerts", "publish_enriched_tickets", "customer_escalation_alerts",
         "stream_windowed_counts_watermark", "approx_heavy_customers",
