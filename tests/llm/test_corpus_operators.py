@@ -79,6 +79,14 @@ def test_near_duplicates_equal_all_pairs_of_shingle_sets(spark, width):
     }
 
 
+def test_near_duplicates_in_a_large_group_of_loosely_similar_texts(spark):
+    # Two texts of a pair share 89 of 111 words, texts of different pairs 86 of 114.
+    common = [f"common{i}" for i in range(86)]
+    texts = [" ".join(common + [f"pair{i // 2}-{k}" for k in range(3)] + [f"own{i}-{k}" for k in range(11)]) for i in range(400)]
+    got = near_duplicates(documents(spark, texts), words=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(400)}
+
+
 def test_mixing_meets_its_targets(spark):
     texts = ODD + [prose(i, 1 + i % 60) for i in range(900)]
     source = [None if i % 7 == 0 else "big" if i % 3 else "small" if i % 2 else "tiny" if i % 5 == 0 else "Other" for i in range(len(texts))]

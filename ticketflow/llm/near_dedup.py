@@ -6,7 +6,9 @@ filled slot that a hash of the slot's number and of the attempt picks, so each
 slot still agrees between two texts with the probability of their similarity.
 Bands of slots make buckets. A bucket of many texts gives a star: one link
 candidate from each text to the bucket's most central text, never all pairs.
-Candidates are confirmed on the full shingle sets.
+Buckets that still hold several groups are searched by rare shingles: two similar
+texts share one of the few that come first when each set is put in order of
+frequency. Candidates are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.llm.components import connected_components
@@ -26,6 +28,10 @@ SLOT_BITS = 7
 SLOTS = 1 << SLOT_BITS
 #: Signature slots in a band. Texts with a similarity of 0.8 share none of the 32 bands with a probability under 1e-7.
 BAND_SLOTS = 4
+#: Times that a bucket's texts are compared with one of them.
+STARS = 2
+#: Texts with the same rare shingle that one task compares with the others that have it.
+HOLDERS = 500
 
 
 def near_duplicates(
@@ -150,12 +156,13 @@ def _confirmed_links(members: DataFrame, sets: DataFrame, percent: int, tables:
 
     First every text is compared with the text of its bucket that shares the
     most buckets with others. Where a bucket still holds several components, it
-    is compared again around another text, until no new link turns up.
+    is compared again around another text. This joins most of a large group at
+    little cost; :func:`_rare_pairs` then finds all links that no such star has.
     """
     central = members.groupBy("id").agg((-F.sum("size")).alias("rank"))
     label = members.select("id", F.col("id").alias("component_id")).distinct()
-    links, turn = None, 0
-    while True:
+    links = None
+    for turn in range(STARS):
         known = members.join(label, "id")
         if turn == 0:
             order = known.join(central, "id")
@@ -170,12 +177,44 @@ def _confirmed_links(members: DataFrame, sets: DataFrame, percent: int, tables:
             .distinct()
         )
         new = tables.save(_similar(pairs, sets, percent), "confirmed")
-        if turn and new.isEmpty():
-            return links
         links = new if links is None else links.union(new)
         found = connected_components(links, tables)
         label = members.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"))
-        turn += 1
+    rest = tables.save(_rare_pairs(members.join(label, "id"), sets, percent, tables), "pairs")
+    return links.union(tables.save(_similar(rest, sets, percent), "confirmed"))
+
+
+def _rare_pairs(known: DataFrame, sets: DataFrame, percent: int, tables: RunTables) -> DataFrame:
+    """Pairs ``(id, hub_id)`` of different components, among them all similar ones that share a bucket.
+
+    With every set in the same order, rarest shingle first, the first shingle
+    that two similar texts share leaves enough of both sets behind it for the
+    overlap they need. So only the first shingles of a set are joined.
+    """
+    mixed = known.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
+    texts = known.join(mixed, "bucket", "left_semi").select("id", "component_id").distinct()
+    held = texts.join(sets, "id").select("id", "component_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = tables.save(held, "shingles")
+    spread = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), (F.min("component_id") < F.max("component_id")).alias("links")
+    )
+    order = Window.partitionBy("id").orderBy("holders", "shingle")
+    first = held.join(spread, "shingle").withColumn("place", F.row_number().over(order) - 1)
+    first = first.where("links").where(100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
+    first = tables.save(first.withColumn("parts", F.ceil(F.col("holders") / HOLDERS).cast("int")).drop("holders", "links"), "first-shingles")
+
+    # The holders of a frequent shingle are dealt out to parts; each part meets all larger texts that hold it.
+    small = first.where((100 + percent) * (F.col("n") - F.col("place")) >= 2 * percent * F.col("n"))
+    small = small.select("shingle", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.struct("id", "component_id", "n", "place").alias("a"))
+    large = first.select("shingle", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.struct("id", "component_id", "n", "place").alias("b"))
+    most = F.least(F.expr("a.n - a.place"), F.expr("b.n - b.place"))
+    return (
+        small.join(large, ["shingle", "part"])
+        .where("a.component_id <> b.component_id and (a.n < b.n or a.n = b.n and a.id < b.id)")
+        .where((100 + percent) * most >= percent * F.expr("a.n + b.n"))
+        .select(F.col("a.id").alias("id"), F.col("b.id").alias("hub_id"))
+        .distinct()
+    )
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
