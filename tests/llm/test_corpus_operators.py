@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 import zlib
 
 import pytest
@@ -19,7 +20,7 @@ from ticketflow.llm.licenses import scan_licenses
 from ticketflow.llm.mixing import mix_sources
 from ticketflow.llm.near_dedup import near_duplicates
 from ticketflow.llm.quality import score_quality
-from ticketflow.llm.secret_scan import scan_secrets
+from ticketflow.llm.secret_scan import SENSITIVE, assigned_literals, scan_secrets
 from ticketflow.llm.url_filter import filter_urls
 
 # The columns beyond the first four clash with names that operators use themselves.
@@ -136,6 +137,18 @@ def test_secrets(spark):
     assert all((got[i].known, got[i].spans) == ("", "") for i in range(len(ODD)))
 
 
+@pytest.mark.parametrize("name", [*SENSITIVE, "private_key", "encryptionKey", "SIGNING_KEY", "AUTH"])
+def test_random_literals_of_every_sensitive_name(name):
+    # The literals are drawn for the test; none is a real credential.
+    draw = random.Random(name)
+    signs = string.ascii_letters + string.digits + "+/"
+    for alphabet, size in ((signs, 20), (signs, 64), ("0123456789abcdef", 20)):
+        literal = "7" + "".join(draw.choice(alphabet) for _ in range(size))
+        start = len(name) + 4
+        assert assigned_literals(f'{name} = "{literal}"') == [(start, start + len(literal), "literal")]
+    assert assigned_literals(f'{name} = "changeme"') == assigned_literals(f'{name} = "username"') == []
+
+
 def test_url_rules_and_learnt_verdicts(spark):
     urls = [None, "", "no scheme", "HTTP://Sub.Bad.Example:80?q=1", "x://good.example/ok/1#f", "x://notgood.example/ok"]
     urls += [f"http://host{i}.bad.example/{i * 7919}?a={i}&b=2&c=3" for i in range(40)] + [f"http://good.example/ok/page-{i % 3}" for i in range(40)]

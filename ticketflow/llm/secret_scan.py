@@ -28,11 +28,12 @@ _ASSIGN = re.compile(
 _KEYWORD = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
+_HEX_LITERAL = re.compile(r"[0-9a-fA-F-]+")
 _PAIR = re.compile(
     r"""(?<![\w.-])([A-Za-z_][\w.-]*)["']?[ \t]*(?::=|=>|=|:)[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]]+))""", re.ASCII
 )
-#: Parts of names that hold secrets, and how surely they do.
-SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "secret": 0.9, "token": 0.8, "apikey": 0.9, "credential": 0.8, "credentials": 0.8, "auth": 0.5, "key": 0.5}
+#: Parts of names that hold secrets, and how surely they do: each enough for a random literal to reach the least score.
+SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "secret": 0.9, "token": 0.8, "apikey": 0.9, "credential": 0.8, "credentials": 0.8, "auth": 0.8, "key": 0.8}
 PLACEHOLDERS = re.compile(r"(?i)x+|\*+|<.*>|\$\{?.*|%.*%|none|null|true|false|changeme|example|placeholder|your[_-].*")
 
 
@@ -54,9 +55,10 @@ def _sensitivity(name: str) -> float:
 
 
 def _randomness(literal: str) -> float:
-    """Entropy of the characters in bits, over that of a random text of six bits a character."""
+    """Entropy of the characters in bits, over that of a random text: six bits a character, or four if all are hexadecimal."""
     counts, n = Counter(literal), len(literal)
-    return -sum(c / n * math.log2(c / n) for c in counts.values()) / min(6.0, math.log2(n))
+    most = 4.0 if _HEX_LITERAL.fullmatch(literal) else 6.0
+    return -sum(c / n * math.log2(c / n) for c in counts.values()) / min(most, math.log2(n))
 
 
 def assigned_literals(text: str, least_score: float = 0.6) -> list[tuple[int, int, str]]:
