@@ -16,9 +16,14 @@ from ticketflow.llm.language import identify_language, learn_profiles
 from ticketflow.llm.licenses import scan_licenses
 from ticketflow.llm.mixing import mix_sources
 from ticketflow.llm.near_dedup import near_duplicates
+from ticketflow.llm.prefix_trie import conversation_paths, prefix_trie, regrouped
 from ticketflow.llm.quality import score_quality
 from ticketflow.llm.secret_scan import scan_secrets
+from ticketflow.llm.token_alignment import align_tokens
+from ticketflow.llm.token_files import read_tokens, write_tokens
+from ticketflow.llm.tokens import tokenizer_folder
 from ticketflow.llm.url_filter import filter_urls
+from ticketflow.session import new_run_folder
 
 #: Weights that sources take in turn, by name.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -82,3 +87,22 @@ def rendered_chats(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicates(_table(spark, root, "documents"), words=2)
+
+
+def conversation_trie(spark: SparkSession, root: str) -> DataFrame:
+    """The prefix trie of conversations that share openings: every five consecutive ids begin with up to eight turns of the first."""
+    paths = conversation_paths(_table(spark, root, "conversations"))
+    return prefix_trie(regrouped(paths, 5, F.crc32(F.col("conv_id").cast("string")) % 9))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place and length in new token files, with a checksum of the ids read back from them."""
+    folder = new_run_folder(spark, "stored_tokens")
+    write_tokens(_table(spark, root, "documents"), folder, f"{tokenizer_folder()}/byte_bpe_50k.json", end_id=2)
+    return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    folder = tokenizer_folder()
+    return align_tokens(_table(spark, root, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")

@@ -50,7 +50,7 @@ ALPHANUMERIC = WordRule(((_CODE >= 48) & (_CODE <= 57)) | ((_CODE >= 97) & (_COD
 _powers: dict[str, np.ndarray] = {}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
     if len(_powers.get("up", ())) < n:
         size = max(n, SLICE_BYTES + 1)
@@ -72,7 +72,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, rule: WordRule) -> Words:
         """Split an array of texts; a null is an empty text."""
-        data, offsets = _bytes(texts)
+        data, offsets = text_bytes(texts)
         if not len(data):
             return cls(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
         inside = rule.is_word[data]
@@ -81,12 +81,12 @@ class Words:
         breaks = offsets[:-1][offsets[:-1] < len(data)]
         opens[breaks] = inside[breaks]
         starts = np.flatnonzero(opens)
-        up, down = _power_tables(len(data))
+        up, down = power_tables(len(data))
         hashes = np.add.reduceat(rule.values[data] * up[: len(data)], starts) if len(starts) else np.empty(0, np.uint64)
         return cls(mix(hashes * down[starts]), np.searchsorted(starts, offsets))
 
 
-def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if texts.null_count:
         texts = pc.fill_null(texts, "")
     width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
