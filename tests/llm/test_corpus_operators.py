@@ -88,6 +88,14 @@ def test_near_duplicates_in_a_large_group_of_loosely_similar_texts(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(400)}
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    one, other = prose(1, 60), prose(2, 60)
+    rows = [(5, one), (5, other), (9, one + " more"), (3, other + " more"), (None, one), (None, prose(3, 60)), (None, None), (5, None)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2).select("doc_id", "component_id", "kept").collect()
+    expected = [(5, 5, True), (5, 3, False), (9, 5, False), (3, 3, True), (None, 5, False), (None, None, True), (None, None, True), (5, 5, True)]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
 def test_mixing_meets_its_targets(spark):
     texts = ODD + [prose(i, 1 + i % 60) for i in range(900)]
     source = [None if i % 7 == 0 else "big" if i % 3 else "small" if i % 2 else "tiny" if i % 5 == 0 else "Other" for i in range(len(texts))]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ticketflow.llm.tables import RunTables
@@ -20,11 +20,12 @@ def connected_components(links: DataFrame, tables: RunTables) -> DataFrame:
     before = None
     while True:
         edges = _towards_smallest(edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low"))), True)
-        edges = tables.save(_towards_smallest(edges, False), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
-        if state == before:
+        seen = Observation()
+        state = F.count("*").alias("links"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)")).alias("sum")
+        edges = tables.save(_towards_smallest(edges, False).distinct().observe(seen, *state), "links")
+        if seen.get == before:
             break
-        before = state
+        before = seen.get
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component_id")).union(
         edges.select("low", "low").distinct()
     )
@@ -42,4 +43,4 @@ def _towards_smallest(edges: DataFrame, large: bool) -> DataFrame:
     linked = edges.join(smallest, "high")
     moved = linked.where("low > high" if large else "low <> least").select(F.col("low").alias("a"), F.col("least").alias("b"))
     own = smallest.select(F.col("high").alias("a"), F.col("least").alias("b"))
-    return _directed(moved.union(own)).distinct()
+    return _directed(moved.union(own))

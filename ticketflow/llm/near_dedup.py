@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.llm.components import connected_components
-from ticketflow.llm.tables import RunTables
+from ticketflow.llm.tables import RunTables, join_hot_keys
 from ticketflow.llm.words import UNSPACED, Words, mix, shingle_sets, slices
 
 SLOT_BITS = 7
@@ -52,29 +52,33 @@ def near_duplicates(
     ``component_id`` (the smallest id reachable over links) and ``kept`` (true
     for that smallest id) for each row of ``docs``; other columns are ignored. A
     text that is null, empty or blank has no shingles and is linked with
-    nothing. Rows that repeat an id are each judged by their own text. An empty
-    table gives an empty result.
+    nothing. Rows that repeat an id are each judged by their own text. A row
+    without an id is grouped like any other but only stays, with a null
+    ``component_id``, if no row of its group has one. An empty table gives an
+    empty result.
     """
     tables = RunTables(docs.sparkSession, "near_duplicates")
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    signatures = tables.save(_signatures(source, words), "signatures")
+    signatures = tables.save(_signatures(source, words).withColumn("row", F.monotonically_increasing_id()), "signatures")
 
-    # Texts with the same shingle set are one class, represented by its smallest id.
-    filled = signatures.where("n_shingles > 0")
-    classes = filled.groupBy("set_a", "set_b").agg(F.min("id").alias("class_id"))
-    shared = filled.join(classes.select(F.col("class_id").alias("id")), "id", "left_semi")
-    members = tables.save(_shared_buckets(shared), "buckets")
+    # Texts with the same shingle set are one class, represented by one of its rows.
+    classes = signatures.where("n_shingles > 0").groupBy("set_a", "set_b")
+    classes = tables.save(classes.agg(F.min("row").alias("node"), F.min("id").alias("least_id"), F.count("*").alias("copies")), "classes")
+    members = tables.save(_shared_buckets(signatures.join(classes.select(F.col("node").alias("row")), "row", "left_semi")), "buckets")
 
-    sets = tables.save(_sets(source.join(members.select("id").distinct(), "id", "left_semi"), words), "sets")
-    links = _confirmed_links(members, sets, similarity_percent, tables)
-    components = connected_components(links, tables)
+    nodes = classes.join(members.select("node").distinct(), "node", "left_semi")
+    wanted = signatures.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").select(F.col("id").alias("wanted"))
+    texts = source.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
+    sets = _sets(texts, words).join(nodes, ["set_a", "set_b"]).select("node", "shingles").dropDuplicates(["node"])
+    components = _components(members, tables.save(sets, "sets"), similarity_percent, tables)
 
-    component = F.coalesce("component_id", "class_id", "id")
-    return (
-        signatures.join(classes, ["set_a", "set_b"], "left")
-        .join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
-        .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"))
-    )
+    least = components.join(classes.select("node", "least_id"), "node")
+    first = least.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    named = classes.join(components.join(first, "component"), "node", "left")
+    named = named.select("set_a", "set_b", "copies", F.when(F.col("component").isNull(), F.col("least_id")).otherwise(F.col("component_id")).alias("component_id"))
+    found = join_hot_keys(signatures.drop("bands"), tables.save(named, "components"), ["set_a", "set_b"], "copies", "row")
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
+    return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
 
 
 def _signatures(source: DataFrame, width: int) -> DataFrame:
@@ -86,8 +90,7 @@ def _signatures(source: DataFrame, width: int) -> DataFrame:
                 [
                     batch.column("id"),
                     pa.array(np.diff(first)),
-                    pa.array(_sums(mix(values), first).view(np.int64)),
-                    pa.array(_sums(mix(values ^ np.uint64(0x5851F42D4C957F2D)), first).view(np.int64)),
+                    *_set_keys(values, first),
                     pa.ListArray.from_arrays(
                         pa.array(np.arange(len(bands) + 1, dtype=np.int32) * bands.shape[1]), pa.array(bands.reshape(-1).view(np.int64))
                     ),
@@ -98,6 +101,11 @@ def _signatures(source: DataFrame, width: int) -> DataFrame:
     return source.mapInArrow(run, "id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
+def _set_keys(values: np.ndarray, first: np.ndarray) -> list[pa.Array]:
+    """Two numbers for each text, ``set_a`` and ``set_b``, that are equal for equal shingle sets only."""
+    return [pa.array(_sums(mix(values ^ np.uint64(seed)), first).view(np.int64)) for seed in (0, 0x5851F42D4C957F2D)]
+
+
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of each text's values modulo 2**64."""
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
@@ -135,93 +143,97 @@ def band_keys(slots: np.ndarray) -> np.ndarray:
 
 
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
-    """``(bucket, id, n_shingles, size)`` for each bucket that holds more than one text."""
-    rows = signatures.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    """``(bucket, node, n_shingles, size)`` for each bucket that holds more than one text."""
+    rows = signatures.select(F.col("row").alias("node"), "n_shingles", F.explode("bands").alias("bucket"))
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return rows.join(sizes, "bucket").select("bucket", "id", "n_shingles", "size")
+    return rows.join(sizes, "bucket").select("bucket", "node", "n_shingles", "size")
 
 
-def _sets(source: DataFrame, width: int) -> DataFrame:
+def _sets(texts: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             values, first = shingle_sets(Words.of(batch.column("text"), UNSPACED), width)
             shingles = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), shingles], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([*_set_keys(values, first), shingles], ["set_a", "set_b", "shingles"])
 
-    return source.mapInArrow(run, "id long, shingles array<long>").dropDuplicates(["id"])
+    return texts.mapInArrow(run, "set_a long, set_b long, shingles array<long>")
 
 
-def _confirmed_links(members: DataFrame, sets: DataFrame, percent: int, tables: RunTables) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar texts of a bucket.
+def _components(members: DataFrame, sets: DataFrame, percent: int, tables: RunTables) -> DataFrame:
+    """``(node, component)`` of all texts with a similar one, by links that connect all similar texts of a bucket.
 
     First every text is compared with the text of its bucket that shares the
-    most buckets with others. Where a bucket still holds several components, it
-    is compared again around another text. This joins most of a large group at
-    little cost; :func:`_rare_pairs` then finds all links that no such star has.
+    most buckets with others, then, unless both have a hub in common by now, with
+    another one. This joins most of a large group at little cost. Where a bucket
+    still holds several components, :func:`_rare_pairs` finds all links between them.
     """
-    central = members.groupBy("id").agg((-F.sum("size")).alias("rank"))
-    label = members.select("id", F.col("id").alias("component_id")).distinct()
+    central = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
+    known = members.withColumn("near", F.col("node"))
     links = None
     for turn in range(STARS):
-        known = members.join(label, "id")
-        if turn == 0:
-            order = known.join(central, "id")
-        else:
-            order = known.withColumn("rank", F.xxhash64("id", F.lit(turn)))
-        hubs = order.groupBy("bucket").agg(F.min(F.struct("rank", "id", "n_shingles", "component_id")).alias("hub"))
+        order = known.join(central, "node") if turn == 0 else known.withColumn("rank", F.xxhash64("node", F.lit(turn)))
+        hubs = order.groupBy("bucket").agg(F.min(F.struct("rank", "node", "n_shingles", "near")).alias("hub"))
         pairs = (
             known.join(hubs, "bucket")
-            .where("component_id <> hub.component_id")
+            .where("near <> hub.near")
             .where(100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles"))
-            .select("id", F.col("hub.id").alias("hub_id"))
+            .select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
             .distinct()
         )
         new = tables.save(_similar(pairs, sets, percent), "confirmed")
         links = new if links is None else links.union(new)
-        found = connected_components(links, tables)
-        label = members.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"))
-    rest = tables.save(_rare_pairs(members.join(label, "id"), sets, percent, tables), "pairs")
-    return links.union(tables.save(_similar(rest, sets, percent), "confirmed"))
-
-
-def _rare_pairs(known: DataFrame, sets: DataFrame, percent: int, tables: RunTables) -> DataFrame:
-    """Pairs ``(id, hub_id)`` of different components, among them all similar ones that share a bucket.
+        hub = new.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("hub"))
+        known = members.join(hub, "node", "left").withColumn("near", F.coalesce("hub", "node")).drop("hub")
+    found = connected_components(links, tables).select(F.col("id").alias("node"), F.col("component_id").alias("component"))
+
+    known = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    texts = tables.save(known.join(mixed, "bucket", "left_semi").select("node", "component").distinct(), "mixed")
+    if texts.isEmpty():
+        return found
+    more = tables.save(_similar(tables.save(_rare_pairs(texts, sets, percent, tables), "pairs"), sets, percent), "confirmed")
+    if more.isEmpty():
+        return found
+    # The new links join whole components, so only those are searched.
+    joined = connected_components(more.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")), tables)
+    alone = more.select(F.explode(F.array(F.struct(F.col("component_a").alias("node")), F.struct(F.col("component_b").alias("node")))).alias("n")).select("n.node")
+    every = found.union(alone.distinct().join(found, "node", "left_anti").select("node", F.col("node").alias("component")))
+    whole = every.join(joined.select(F.col("id").alias("component"), F.col("component_id").alias("whole")), "component", "left")
+    return tables.save(whole.select("node", F.coalesce("whole", "component").alias("component")), "joined")
+
+
+def _rare_pairs(texts: DataFrame, sets: DataFrame, percent: int, tables: RunTables) -> DataFrame:
+    """Pairs ``(a, b)`` of different components, among them all similar ones, of ``texts(node, component)``.
 
     With every set in the same order, rarest shingle first, the first shingle
     that two similar texts share leaves enough of both sets behind it for the
     overlap they need. So only the first shingles of a set are joined.
     """
-    mixed = known.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    texts = known.join(mixed, "bucket", "left_semi").select("id", "component_id").distinct()
-    held = texts.join(sets, "id").select("id", "component_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = texts.join(sets, "node").select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     held = tables.save(held, "shingles")
-    spread = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), (F.min("component_id") < F.max("component_id")).alias("links")
-    )
-    order = Window.partitionBy("id").orderBy("holders", "shingle")
+    spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("links"))
+    order = Window.partitionBy("node").orderBy("holders", "shingle")
     first = held.join(spread, "shingle").withColumn("place", F.row_number().over(order) - 1)
     first = first.where("links").where(100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
     first = tables.save(first.withColumn("parts", F.ceil(F.col("holders") / HOLDERS).cast("int")).drop("holders", "links"), "first-shingles")
 
     # The holders of a frequent shingle are dealt out to parts; each part meets all larger texts that hold it.
     small = first.where((100 + percent) * (F.col("n") - F.col("place")) >= 2 * percent * F.col("n"))
-    small = small.select("shingle", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.struct("id", "component_id", "n", "place").alias("a"))
-    large = first.select("shingle", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.struct("id", "component_id", "n", "place").alias("b"))
+    small = small.select("shingle", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), F.struct("node", "component", "n", "place").alias("a"))
+    large = first.select("shingle", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.struct("node", "component", "n", "place").alias("b"))
     most = F.least(F.expr("a.n - a.place"), F.expr("b.n - b.place"))
     return (
         small.join(large, ["shingle", "part"])
-        .where("a.component_id <> b.component_id and (a.n < b.n or a.n = b.n and a.id < b.id)")
+        .where("a.component <> b.component and (a.n < b.n or a.n = b.n and a.node < b.node)")
         .where((100 + percent) * most >= percent * F.expr("a.n + b.n"))
-        .select(F.col("a.id").alias("id"), F.col("b.id").alias("hub_id"))
+        .selectExpr("a.node a", "b.node b", "a.component component_a", "b.component component_b")
         .distinct()
     )
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub_id"), F.col("shingles").alias("hub_shingles")), "hub_id")
-    common = F.size(F.array_intersect("shingles", "hub_shingles"))
-    return (
-        both.select(F.col("id").alias("a"), F.col("hub_id").alias("b"), common.alias("common"), (F.size("shingles") + F.size("hub_shingles")).alias("total"))
-        .where(100 * F.col("common") >= percent * (F.col("total") - F.col("common")))
-        .select("a", "b")
-    )
+    """The rows of ``pairs`` whose texts ``a`` and ``b`` are similar."""
+    both = pairs.join(sets.select(F.col("node").alias("a"), "shingles"), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("others")), "b")
+    common, total = F.size(F.array_intersect("shingles", "others")), F.size("shingles") + F.size("others")
+    both = both.select(*pairs.columns, common.alias("common"), total.alias("total"))
+    return both.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select(*pairs.columns)

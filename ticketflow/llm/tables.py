@@ -43,8 +43,8 @@ def bounded_sample(rows: DataFrame, id_column: str, stratum: str, most: int, see
     return rows.where(hash_share(F.col(id_column), seed=seed) < share)
 
 
-def join_hot_keys(rows: DataFrame, values: DataFrame, key: str, size: str, spread_by: str) -> DataFrame:
-    """Left-join ``rows`` with ``values``, which has one row for each ``key`` and in ``size`` the number of rows with it.
+def join_hot_keys(rows: DataFrame, values: DataFrame, keys: list[str], size: str, spread_by: str) -> DataFrame:
+    """Left-join ``rows`` with ``values``, which has one row for each key and in ``size`` the number of rows with it.
 
     Rows of a key that would fill a task are dealt out to parts by ``spread_by``, and the key's values go to each part.
     """
@@ -52,8 +52,9 @@ def join_hot_keys(rows: DataFrame, values: DataFrame, key: str, size: str, sprea
     total = values.agg(F.sum(size)).first()[0] or 0
     share = max(1, total // (4 * tasks))
     # At most 4 * tasks keys can have that many rows, so this side is small.
-    hot = F.broadcast(values.where(F.col(size) > share).select(key, F.ceil(F.col(size) / share).cast("int").alias("_parts")))
+    hot = F.broadcast(values.where(F.col(size) > share).select(*keys, F.ceil(F.col(size) / share).cast("int").alias("_parts")))
     parts = F.coalesce("_parts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("_part", F.pmod(F.xxhash64(spread_by), parts).cast("int")).drop("_parts")
-    copied = values.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
-    return dealt.join(copied, [key, "_part"], "left").drop("_part")
+    dealt = rows.join(hot, keys, "left").withColumn("_part", F.pmod(F.xxhash64(spread_by), parts).cast("int")).drop("_parts")
+    copied = values.withColumn("_parts", F.when(F.col(size) > share, F.ceil(F.col(size) / share)).cast("int"))
+    copied = copied.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return dealt.join(copied, [*keys, "_part"], "left").drop("_part")

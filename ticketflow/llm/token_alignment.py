@@ -68,7 +68,7 @@ def align_tokens(
     counts = counts.join(F.broadcast(most), "b").select("pairs", "count", (F.col("count") == F.col("most")).alias("best"))
     measures = _measures(aligned, counts, tables)
 
-    found = join_hot_keys(rows.select("id", key.alias("key")), measures, "key", "copies", "id")
+    found = join_hot_keys(rows.select("id", key.alias("key")), measures, ["key"], "copies", "id")
     numbers = [F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")]
     return found.select(F.col("id").alias(id_column), *numbers, F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256"))
 
