@@ -102,7 +102,7 @@ def test_ticket_state_matches_batch_whatever_the_split(spark, small, staged):
         pipeline.await_all(spark, [q])
     expected = spark_rows(file_reports.latest_ticket_state(spark, small))
     assert spark_rows(stateful.read_ticket_state(spark, f"{run}/out")) == expected
-    stored = spark.read.parquet(f"{run}/out/ticket_state")
+    stored = stateful.read_ticket_state(spark, f"{run}/out")
     assert stored.count() == stored.select("ticket_id").distinct().count() == len(expected)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 import brute
 from helpers import assert_same, expected_rows, spark_rows
 from ticketflow.functions.event_time import floor_time, parse_created_at, utc_date
-from ticketflow.functions.payload import decode_utf8
+from ticketflow.functions.payload import _MAYBE_DECIMAL, decode_utf8
 from ticketflow.model import MESSAGE_SCHEMA, TICKET_SCHEMA
 from ticketflow.operators import encode, heavy_hitters, metrics, parse, quality, sessions
 from ticketflow.operators.enrich import default_routing_rules, default_sla_rules, enrich
@@ -113,6 +113,18 @@ def test_parsed_members_are_exact(spark):
     assert {r.payload_kind for r in parse.parse_messages(messages(spark, bad)).collect()} == {"malformed"}
 
 
+def test_only_payloads_with_decimal_numbers_are_rewritten(spark):
+    payloads = ['{"created_at": "2026-03-01T10:15:50.470000+00:00", "request": "x"}', '{"priority": 3, "a": ["1.5"]}', '{"a": 1.5}', '{"a" :[1, 2e3]}']
+    rows = messages(spark, payloads).orderBy("offset").select(F.col("value").cast("string").rlike(_MAYBE_DECIMAL).alias("rewritten"))
+    assert [r.rewritten for r in rows.collect()] == [False, False, True, True]
+
+
+def test_profile_counts_payloads_that_repeat_a_name_in_a_nested_object(spark):
+    payloads = ['{"a": {"x": 1, "x": 2}, "b": "s"}', '{"a": 1, "b": ""}', '{"a": "{\\"x\\": 1}", "b": [null, "\\\\"]}', '{"": null}']
+    parsed = parse.parse_messages(messages(spark, payloads))
+    assert {tuple(r) for r in quality.payload_field_profile(parsed).collect()} == {("a", 3, 0, 2), ("b", 3, 0, 1), ("", 1, 1, 0)}
+
+
 def test_profile_counts_payloads_that_repeat_a_name(spark):
     parsed = parse.parse_messages(messages(spark, ['{"a": 1, "b": null, "a": "x"}', '{"a": null, "a": 2}', "{}"]))
     assert {tuple(r) for r in quality.payload_field_profile(parsed).collect()} == {("a", 2, 0, 1), ("b", 1, 1, 0)}
@@ -206,7 +218,11 @@ def test_encoded_tickets_parse_back(spark):
 def test_encoding_of_file_rows_keeps_every_row(spark, small):
     from ticketflow.plans import file_reports
 
-    assert file_reports.publish_tickets_to_topic(spark, small).count() == len(brute.rows(small, "ticket_files"))
+    rows = brute.rows(small, "ticket_files")
+    published = file_reports.publish_tickets_to_topic(spark, small).collect()
+    expected = [(r["ticket_id"] or None, {k: v for k, v in r.items() if v is not None}) for r in rows]
+    found = [(r.key and r.key.decode(), json.loads(r.value)) for r in published]
+    assert sorted(found, key=str) == sorted(expected, key=str)
 
 
 def test_enrich_keeps_rows_when_rules_repeat_keys(spark):
@@ -249,6 +265,7 @@ def test_processor_settings_from_environment():
     assert ProcessorSettings.from_env({}) == ProcessorSettings("localhost:9092", "client_tickets", "./data/output/tickets")
     custom = ProcessorSettings.from_env({"KAFKA_BOOTSTRAP_SERVERS": "a:1,b:2", "KAFKA_TOPIC": "t", "OUTPUT_PATH": "/o"})
     assert custom == ProcessorSettings("a:1,b:2", "t", "/o")
+    assert ProcessorSettings.from_env({"MAX_RECORDS_PER_BATCH": "5000"}).max_records_per_batch == 5000
 
 
 def test_cli_lists_every_job_and_writes_a_result(spark, small):
@@ -257,7 +274,8 @@ def test_cli_lists_every_job_and_writes_a_result(spark, small):
 
     from ticketflow import cli
 
-    assert len(cli.jobs()) == 47
+    assert {"topic_ticket_metrics", "stream_tickets_to_json", "backfill_time_range"} <= set(cli.jobs())
+    assert all(callable(job) and job.__name__ == name for name, job in cli.jobs().items())
     out = os.path.join(tempfile.mkdtemp(prefix="cli-test-"), "metrics")
     cli.main(["topic_ticket_metrics", "--root", small, "--output", out])
     assert spark.read.parquet(out).count() > 0

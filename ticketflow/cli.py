@@ -35,7 +35,8 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "sla_breaches", "daily_backlog", "routing_outcomes", "consolidate_tickets",
         "backfill_time_range", "stream_tickets_to_json", "stream_tickets_to_parquet", "stream_ticket_metrics",
         "upsert_ticket_state", "urgent_ticket_alerts", "publish_enriched_tickets", "customer_escalation_alerts",
-        "stream_windowed_counts_watermark", "approx_heavy_customers",
+        "stream_windowed_counts_watermark", "approx_heavy_customers", "stream_open_tickets", "stream_unique_tickets",
+        "erase_customer_tickets",
     }
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module in modules:

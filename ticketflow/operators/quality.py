@@ -10,6 +10,7 @@ from ticketflow.functions.validation import ERROR_CODES, field_error_codes, mess
 from ticketflow.model import RECORD_KEY, TICKET_FIELDS
 
 VALID = "valid"
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
 def validate_messages(parsed: DataFrame) -> DataFrame:
@@ -67,16 +68,16 @@ def payload_field_profile(parsed: DataFrame) -> DataFrame:
 
     Members are counted per name with map-side combining, so the shuffle carries
     one row per name per task. A name that a payload repeats counts once, with
-    its last value. A payload with a nested object that repeats a name is read
-    only if the session sets ``spark.sql.variant.allowDuplicateKeys``.
+    its last value. Every JSON string gets U+0001 at its start before the payload is
+    read, which tells strings from other values afterwards.
     """
-    members = F.from_json("payload", "map<string,variant>")
+    marked = F.regexp_replace("payload", _JSON_STRING, r'"\\u0001$1"')
+    members = F.from_json(marked, "map<string,string>")
     entries = parsed.where(F.col("payload_kind") == OBJECT).select(F.map_entries(members).alias("entries"))
     later = F.expr("filter(entries, (e, i) -> array_position(slice(transform(entries, x -> x.key), i + 2, size(entries)), e.key) = 0)")
     rows = entries.select(F.inline(F.when(F.size(F.array_distinct("entries.key")) < F.size("entries"), later).otherwise(F.col("entries"))))
-    is_null = F.expr("value IS NULL OR is_variant_null(value)")
-    return rows.groupBy(F.col("key").alias("field")).agg(
+    return rows.groupBy(F.substring("key", 2, 1 << 30).alias("field")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(is_null).alias("null_values"),
-        F.count_if(~is_null & (F.schema_of_variant("value") != "STRING")).alias("non_string_values"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(~F.col("value").startswith("\x01")).alias("non_string_values"),
     )

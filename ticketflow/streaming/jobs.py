@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import types as T
 
-from ticketflow.model import ENRICHED_SCHEMA, MESSAGE_SCHEMA, RECORD_KEY, TICKET_FIELDS
+from ticketflow.model import ENRICHED_SCHEMA, MESSAGE_SCHEMA, RECORD_KEY, STATUS_CHANGE_SCHEMA, TICKET_FIELDS
 from ticketflow.operators.encode import encode_tickets
 from ticketflow.operators.enrich import enrich
 from ticketflow.operators.parse import parse_messages, with_event_times
 from ticketflow.session import new_run_folder
-from ticketflow.sources import file_topic_stream, read_routing_rules, read_sla_rules, read_ticket_messages
-from ticketflow.streaming import pipeline, sinks, stateful
+from ticketflow.sources import file_topic_stream, read_routing_rules, read_sla_rules, read_status_changes, read_ticket_messages
+from ticketflow.streaming import open_tickets, pipeline, records, sinks, stateful
 
 # A pattern rather than a path: it matches a table that is one file as well as one that is a folder of files.
 TOPIC_TABLE = "ticket_messages.parque[t]"
+CHANGES_TABLE = "ticket_status_changes.parque[t]"
 
 ALERT_SCHEMA = T.StructType(
     [f for f in MESSAGE_SCHEMA.fields if f.name in RECORD_KEY] + list(ENRICHED_SCHEMA.fields)
@@ -78,6 +79,38 @@ def upsert_ticket_state(spark: SparkSession, root: str) -> DataFrame:
     return stateful.read_ticket_state(spark, output)
 
 
+def stream_open_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Open tickets with their team and due time, kept current by tickets and status changes as they arrive."""
+    output = new_run_folder(spark, "stream_open_tickets")
+    read_status_changes(spark, root)
+    changes = spark.readStream.schema(STATUS_CHANGE_SCHEMA).parquet(f"{root}/{CHANGES_TABLE}")
+    parsed = parse_messages(topic_records(spark, root), keep=("timestamp",))
+    query = open_tickets.start_open_tickets(parsed, changes, read_routing_rules(spark, root), read_sla_rules(spark, root),
+                                            output, trigger=pipeline.AVAILABLE_NOW)
+    pipeline.await_all(spark, [query])
+    return open_tickets.read_open_tickets(spark, output)
+
+
+def stream_unique_tickets(spark: SparkSession, root: str, horizon_seconds: int | None = 3600) -> DataFrame:
+    """Enriched records without the copies that send retries leave within ``horizon_seconds``."""
+    output = new_run_folder(spark, "stream_unique_tickets")
+    query = records.start_unique_records(topic_records(spark, root), read_routing_rules(spark, root), read_sla_rules(spark, root),
+                                         output, horizon_seconds, trigger=pipeline.AVAILABLE_NOW)
+    pipeline.await_all(spark, [query])
+    return records.records_table(spark, output).read()
+
+
+def erase_customer_tickets(spark: SparkSession, root: str, customer: int = 7310) -> DataFrame:
+    """Store every enriched record, then erase those of one customer and of their tickets; returns what remains."""
+    output = new_run_folder(spark, "erase_customer_tickets")
+    query = records.start_records(topic_records(spark, root), read_routing_rules(spark, root), read_sla_rules(spark, root),
+                                  output, trigger=pipeline.AVAILABLE_NOW)
+    pipeline.await_all(spark, [query])
+    table = records.records_table(spark, output)
+    records.erase_customer(table, customer)
+    return table.read()
+
+
 def urgent_ticket_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Urgent tickets routed from the stream to an alert sink of their own."""
     output = new_run_folder(spark, "urgent_ticket_alerts")

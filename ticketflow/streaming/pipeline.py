@@ -2,6 +2,8 @@
 
 Configuration comes from KAFKA_BOOTSTRAP_SERVERS, KAFKA_TOPIC and OUTPUT_PATH
 (defaults ``localhost:9092``, ``client_tickets``, ``./data/output/tickets``).
+MAX_RECORDS_PER_BATCH bounds each micro-batch, so that a backlog is taken in
+steps; without it the first one takes all records there are.
 The stream is map-only: no shuffle, one stage per micro-batch, and rule tables
 are broadcast. Each sink is its own query with its own checkpoint; all are
 watched together, and when any fails the others are stopped and the error is
@@ -29,6 +31,7 @@ class ProcessorSettings:
     bootstrap_servers: str = "localhost:9092"
     topic: str = "client_tickets"
     output_path: str = "./data/output/tickets"
+    max_records_per_batch: int | None = None
 
     @classmethod
     def from_env(cls, env: dict[str, str] | None = None) -> "ProcessorSettings":
@@ -37,6 +40,7 @@ class ProcessorSettings:
             bootstrap_servers=env.get("KAFKA_BOOTSTRAP_SERVERS", cls.bootstrap_servers),
             topic=env.get("KAFKA_TOPIC", cls.topic),
             output_path=env.get("OUTPUT_PATH", cls.output_path),
+            max_records_per_batch=int(env["MAX_RECORDS_PER_BATCH"]) if env.get("MAX_RECORDS_PER_BATCH") else None,
         )
 
 
@@ -139,7 +143,7 @@ def main() -> None:
 
     settings = ProcessorSettings.from_env()
     spark = SparkSession.builder.appName("ticketflow-processor").getOrCreate()
-    records = topic_stream(spark, settings.bootstrap_servers, settings.topic)
+    records = topic_stream(spark, settings.bootstrap_servers, settings.topic, max_offsets_per_trigger=settings.max_records_per_batch)
     run_processor(spark, records, default_routing_rules(spark), default_sla_rules(spark), settings.output_path)
 
 

@@ -7,8 +7,8 @@ again, and nothing is counted twice:
 
 - metrics and summaries alternate between two snapshots, so the one before stays
   readable while the next is written;
-- tickets and alerts are tables with one row per key, kept in hash buckets. A
-  micro-batch rewrites only the buckets that its keys fall in.
+- tickets and alerts are stored tables with one row per key. A micro-batch
+  rewrites only the parts that its keys fall in.
 """
 
 from __future__ import annotations
@@ -23,13 +23,11 @@ from ticketflow.model import RECORD_KEY, TICKET_FIELDS, TICKET_SCHEMA
 from ticketflow.operators import heavy_hitters
 from ticketflow.operators.enrich import enrich
 from ticketflow.operators.metrics import METRIC_KEYS, ticket_metrics
-from ticketflow.session import shared_root
+from ticketflow.operators.versions import latest_versions
 from ticketflow.streaming.sinks import overwrite_partitions, read_committed, sink_paths
+from ticketflow.streaming.tables import PART_ROWS, StoredTable, merge_rows
 
 _BATCH = T.StructField("batch", T.LongType(), True)
-_BUCKET = T.StructField("bucket", T.IntegerType(), True)
-#: Hash buckets of a table with one row per key. More buckets mean less to rewrite for a few changed keys.
-BUCKETS = 64
 METRICS_SCHEMA = T.StructType([
     T.StructField("request_type", T.StringType(), True),
     T.StructField("priority", T.StringType(), True),
@@ -43,14 +41,12 @@ STATE_SCHEMA = T.StructType(list(TICKET_SCHEMA.fields) + [
     T.StructField("versions", T.LongType(), True),
     T.StructField("last_partition", T.IntegerType(), True),
     T.StructField("last_offset", T.LongType(), True),
-    _BUCKET,
 ])
 ESCALATION_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType(), True),
     T.StructField("window_start", T.TimestampType(), True),
     T.StructField("window_end", T.TimestampType(), True),
     T.StructField("tickets", T.LongType(), True),
-    _BUCKET,
 ])
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType(), True),
@@ -65,22 +61,6 @@ def _write_snapshot(rows: DataFrame, path: str, batch_id: int) -> None:
     overwrite_partitions(rows.withColumns({"batch": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % 2)}), path, "slot")
 
 
-def _merge_rows(changed: DataFrame, path: str, keys: list[str], schema: T.StructType, buckets: int) -> None:
-    """Put ``changed``, with one row per key, into the table at ``path`` in place of earlier rows of those keys.
-
-    Both the changed and the merged rows are checkpointed in the shared folder:
-    the first so that the stream's state is computed once, the second as the
-    write replaces files that the merge reads.
-    """
-    spark = changed.sparkSession
-    shared_root(spark)
-    columns = [field.name for field in schema.fields]
-    changed = changed.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).select(*columns).checkpoint()
-    touched = read_committed(spark, path, schema).join(F.broadcast(changed.select("bucket").distinct()), "bucket", "left_semi")
-    kept = touched.join(changed.select(*keys), keys, "left_anti").select(*columns)
-    overwrite_partitions(kept.unionByName(changed).repartition("bucket").checkpoint(), path, "bucket")
-
-
 # Metrics snapshots -----------------------------------------------------------
 
 def start_metrics_snapshots(enriched: DataFrame, output_root: str, *, trigger: dict | None = None) -> StreamingQuery:
@@ -113,7 +93,7 @@ def read_metrics_snapshot(spark: SparkSession, output_root: str) -> DataFrame:
 # Latest ticket state ---------------------------------------------------------
 
 def start_ticket_state(parsed: DataFrame, routing: DataFrame, sla: DataFrame, output_root: str, *,
-                       trigger: dict | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+                       trigger: dict | None = None, part_rows: int = PART_ROWS) -> StreamingQuery:
     """Merge the stream into a table keyed by ticket id holding each ticket's latest version.
 
     The state store keeps, per ticket id, the greatest (timestamp, partition,
@@ -122,22 +102,10 @@ def start_ticket_state(parsed: DataFrame, routing: DataFrame, sla: DataFrame, ou
     result does not depend on how records are split into micro-batches.
     """
     path, checkpoint = sink_paths(output_root, "ticket_state")
-    latest = F.max(F.struct("timestamp", "partition", "offset", *TICKET_FIELDS)).alias("latest")
-    state = (
-        parsed.where(F.col("ticket_id").isNotNull())
-        .groupBy("ticket_id")
-        .agg(latest, F.count(F.lit(1)).alias("versions"))
-        .select(
-            "ticket_id",
-            *[F.col(f"latest.{name}").alias(name) for name in TICKET_FIELDS if name != "ticket_id"],
-            "versions",
-            F.col("latest.partition").alias("last_partition"),
-            F.col("latest.offset").alias("last_offset"),
-        )
-    )
+    state = latest_versions(parsed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _merge_rows(enrich(batch, routing, sla), path, ["ticket_id"], STATE_SCHEMA, buckets)
+        merge_rows(StoredTable(batch.sparkSession, path, STATE_SCHEMA), enrich(batch, routing, sla), ["ticket_id"], part_rows=part_rows)
 
     writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return (writer.trigger(**trigger) if trigger else writer).start()
@@ -146,14 +114,14 @@ def start_ticket_state(parsed: DataFrame, routing: DataFrame, sla: DataFrame, ou
 def read_ticket_state(spark: SparkSession, output_root: str) -> DataFrame:
     """The ticket table: one row per ticket id, its latest version."""
     path, _ = sink_paths(output_root, "ticket_state")
-    return read_committed(spark, path, STATE_SCHEMA).drop("bucket")
+    return StoredTable(spark, path, STATE_SCHEMA).read()
 
 
 # Escalation alerts -----------------------------------------------------------
 
 def start_escalation_alerts(timed: DataFrame, output_root: str, threshold: int = 5, *,
                             trigger: dict | None = None, watermark: str | None = None,
-                            buckets: int = BUCKETS) -> StreamingQuery:
+                            part_rows: int = PART_ROWS) -> StreamingQuery:
     """Alert on customers with at least ``threshold`` distinct tickets in one UTC hour.
 
     (customer, hour, ticket) triples are de-duplicated in state, then counted
@@ -178,7 +146,7 @@ def start_escalation_alerts(timed: DataFrame, output_root: str, threshold: int =
         alerts = batch.where(F.col("tickets") >= threshold).select(
             "customer_id", "window_start", add_hours(F.col("window_start"), F.lit(1)).alias("window_end"), "tickets"
         )
-        _merge_rows(alerts, path, ["customer_id", "window_start"], ESCALATION_SCHEMA, buckets)
+        merge_rows(StoredTable(batch.sparkSession, path, ESCALATION_SCHEMA), alerts, ["customer_id", "window_start"], part_rows=part_rows)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return (writer.trigger(**trigger) if trigger else writer).start()
@@ -186,7 +154,7 @@ def start_escalation_alerts(timed: DataFrame, output_root: str, threshold: int =
 
 def read_escalation_alerts(spark: SparkSession, output_root: str) -> DataFrame:
     path, _ = sink_paths(output_root, "escalations")
-    return read_committed(spark, path, ESCALATION_SCHEMA).drop("bucket")
+    return StoredTable(spark, path, ESCALATION_SCHEMA).read()
 
 
 # Watermarked hourly counts ---------------------------------------------------
