@@ -8,6 +8,7 @@ another role, or is preceded by an empty turn.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ MERGE, RELABEL, INSERT = 1.0, 1.5, 2.0
 TO_SYSTEM = 1.0
 #: Turn numbers in a part. Longer conversations are repaired part by part, with the same result.
 PART_TURNS = 1_000
+_CONTROL = re.compile(r"<(?=\|im_(?:start|end)\|>)")
 _INF = float("inf")
 
 
@@ -69,14 +71,15 @@ def repair(roles: list[int | None], state: int) -> list[tuple[float, list[tuple[
 def render(texts: list[str | None], path: list[tuple[int, str]], merged: bool) -> str:
     """The repaired turns as ``<|im_start|>role``, text and ``<|im_end|>``; merged texts are joined by a line break.
 
-    The last turn stays open if the next part begins by merging with it (``merged``).
+    Where a text itself holds such a marker, a space behind its first sign makes it plain text, so that nobody's words open
+    or close a turn. The last turn stays open if the next part begins by merging with it (``merged``).
     """
     out = []
     for i, (text, (role, name)) in enumerate(zip(texts, path)):
         if name.startswith("insert"):
             out.append(f"<|im_start|>{ROLES[int(name[7:]) - 1]}\n<|im_end|>\n")
         out.append("\n" if name == "merge" else f"<|im_start|>{ROLES[role - 1]}\n")
-        out.append(text or "")
+        out.append(_CONTROL.sub("< ", text or ""))
         if not (path[i + 1][1] == "merge" if i + 1 < len(path) else merged):
             out.append("<|im_end|>\n")
     return "".join(out)

@@ -1,7 +1,7 @@
 """Secrets in texts: known forms, and literals assigned to sensitive names.
 
-Lines that assign are read as configuration or source code: pairs of a name and
-a literal. A name that is assigned another name takes that name's literal. A
+Lines that assign are cut into the tokens of configuration or source code, which
+give pairs of a name and a literal. A name that is assigned another name takes that name's literal. A
 literal counts as a secret if a name that holds it is sensitive and the literal
 looks neither like a word nor like a placeholder.
 """
@@ -29,11 +29,19 @@ _KEYWORD = re.compile(r"passw|secret|token|api_?key", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _HEX_LITERAL = re.compile(r"[0-9a-fA-F-]+")
-_PAIR = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]*)["']?[ \t]*(?::=|=>|=|:)[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]]+))""", re.ASCII
-)
+#: A quoted text with its escapes, an operator that assigns, a word, or a sign that ends what stands before it.
+_TOKEN = re.compile(r"""\s*(?:"((?:[^"\\]|\\.)*)"|'((?:[^'\\]|\\.)*)'|(:=|=>|[=:])|([^\s"'=:,;(){}\[\]]+)|([,;(){}])|.)""")
+#: What is assigned: a quoted text, maybe with a prefix such as f or rb, or everything up to a blank or bracket.
+_VALUE = re.compile(r"""\s*(?:[A-Za-z]{0,2}"((?:[^"\\]|\\.)*)"|[A-Za-z]{0,2}'((?:[^'\\]|\\.)*)'|(\$\{\w+\}|[^\s"',;(){}\[\]]+))""")
+_NAME = re.compile(r"[A-Za-z_][\w.-]*", re.ASCII)
+#: A type between a colon and an equals sign, as in ``name: str = "..."``.
+_TYPE = re.compile(r"""\s*[A-Za-z_][\w.|\x20]*(?:\[[^\]=]*\])?[\w.|\x20]*(?==(?!=))""")
+_REFERENCE = re.compile(r"\$\{?(\w+)\}?|%(\w+)%|\$\((\w+)\)", re.ASCII)
+#: Words before a credential in a header.
+_SCHEME = re.compile(r"(?:bearer|basic|token|apikey)\s+", re.IGNORECASE)
 #: Parts of names that hold secrets, and how surely they do: each enough for a random literal to reach the least score.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "secret": 0.9, "token": 0.8, "apikey": 0.9, "credential": 0.8, "credentials": 0.8, "auth": 0.8, "key": 0.8}
+_MAYBE_SENSITIVE = re.compile("passw|pwd|secret|token|key|credential|auth", re.IGNORECASE)
 PLACEHOLDERS = re.compile(r"(?i)x+|\*+|<.*>|\$\{?.*|%.*%|none|null|true|false|changeme|example|placeholder|your[_-].*")
 
 
@@ -61,24 +69,51 @@ def _randomness(literal: str) -> float:
     return -sum(c / n * math.log2(c / n) for c in counts.values()) / min(most, math.log2(n))
 
 
+def assignments(line: str) -> Iterator[tuple[str, int, int]]:
+    """Each name in ``line`` that is assigned a value, and where the value stands."""
+    name, at = None, 0
+    while at < len(line):
+        token = _TOKEN.match(line, at)
+        if token is None:
+            return
+        at, quoted = token.end(), token[1] or token[2]
+        if token[3]:
+            kind = _TYPE.match(line, at) if token[3] == ":" and name else None
+            if kind:
+                at = kind.end()
+                continue
+            value = _VALUE.match(line, at)
+            if value and name:
+                yield name, *value.span(value.lastindex)
+                at = value.end()
+            name = None
+        elif token[5]:
+            name = None
+        elif quoted or token[4]:
+            found = _NAME.fullmatch(quoted or token[4])
+            name = found and found[0]
+
+
 def assigned_literals(text: str, least_score: float = 0.6) -> list[tuple[int, int, str]]:
     """Spans of literals that sensitive names hold, directly or through other names."""
+    if not _MAYBE_SENSITIVE.search(text):
+        return []
     held: dict[str, tuple[int, int]] = {}
     found = set()
     start = 0
     for line in text.split("\n") if "=" in text or ":" in text else ():
-        if "=" in line or ":" in line:
-            for m in _PAIR.finditer(line):
-                group = next(g for g in (2, 3, 4) if m[g] is not None)
-                span = (start + m.start(group), start + m.end(group))
-                if group == 4 and m[4] in held:
-                    span = held[m[4]]
-                held[m[1]] = span
-                literal = text[slice(*span)]
-                if len(literal) >= 6 and not re.search(r"\s", literal) and not PLACEHOLDERS.fullmatch(literal):
-                    varied = any(c.isdigit() for c in literal) or _randomness(literal) > 0.95
-                    if _sensitivity(m[1]) * (_randomness(literal) if varied else 0.5) >= least_score:
-                        found.add(span)
+        for name, a, b in assignments(line) if "=" in line or ":" in line else ():
+            reference = _REFERENCE.fullmatch(line, a, b)
+            span = held.get(reference[reference.lastindex] if reference else line[a:b], (start + a, start + b))
+            held[name] = span
+            scheme = _SCHEME.match(text, *span)
+            if scheme:
+                span = (scheme.end(), span[1])
+            literal = text[slice(*span)]
+            if len(literal) >= 6 and not re.search(r"\s", literal) and not PLACEHOLDERS.fullmatch(literal):
+                varied = any(c.isdigit() for c in literal) or _randomness(literal) > 0.95
+                if _sensitivity(name) * (_randomness(literal) if varied else 0.5) >= least_score:
+                    found.add(span)
         start += len(line) + 1
     return [(a, b, "literal") for a, b in found]
 
