@@ -30,12 +30,12 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _HEX_LITERAL = re.compile(r"[0-9a-fA-F-]+")
 #: A quoted text with its escapes, an operator that assigns, a word, or a sign that ends what stands before it.
-_TOKEN = re.compile(r"""\s*(?:"((?:[^"\\]|\\.)*)"|'((?:[^'\\]|\\.)*)'|(:=|=>|[=:])|([^\s"'=:,;(){}\[\]]+)|([,;(){}])|.)""")
+_TOKEN = re.compile(r"""\s*(?:"((?:[^"\\]++|\\.)*+)"|'((?:[^'\\]++|\\.)*+)'|(:=|=>|[=:])|([^\s"'=:,;(){}\[\]]+)|([,;(){}])|.)""")
 #: What is assigned: a quoted text, maybe with a prefix such as f or rb, or everything up to a blank or bracket.
-_VALUE = re.compile(r"""\s*(?:[A-Za-z]{0,2}"((?:[^"\\]|\\.)*)"|[A-Za-z]{0,2}'((?:[^'\\]|\\.)*)'|(\$\{\w+\}|[^\s"',;(){}\[\]]+))""")
+_VALUE = re.compile(r"""\s*(?:[A-Za-z]{0,2}"((?:[^"\\]++|\\.)*+)"|[A-Za-z]{0,2}'((?:[^'\\]++|\\.)*+)'|(\$\{\w+\}|[^\s"',;(){}\[\]]+))""")
 _NAME = re.compile(r"[A-Za-z_][\w.-]*", re.ASCII)
 #: A type between a colon and an equals sign, as in ``name: str = "..."``.
-_TYPE = re.compile(r"""\s*[A-Za-z_][\w.|\x20]*(?:\[[^\]=]*\])?[\w.|\x20]*(?==(?!=))""")
+_TYPE = re.compile(r"""\s*+[A-Za-z_][\w.|\x20]*+(?:\[[^\]=]*+\])?+[\w.|\x20]*+(?==(?!=))""")
 _REFERENCE = re.compile(r"\$\{?(\w+)\}?|%(\w+)%|\$\((\w+)\)", re.ASCII)
 #: Words before a credential in a header.
 _SCHEME = re.compile(r"(?:bearer|basic|token|apikey)\s+", re.IGNORECASE)
