@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.llm.tables import RunTables
@@ -20,12 +20,11 @@ def connected_components(links: DataFrame, tables: RunTables) -> DataFrame:
     before = None
     while True:
         edges = _towards_smallest(edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low"))), True)
-        seen = Observation()
-        state = F.count("*").alias("links"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)")).alias("sum")
-        edges = tables.save(_towards_smallest(edges, False).distinct().observe(seen, *state), "links")
-        if seen.get == before:
+        edges = tables.save(_towards_smallest(edges, False).distinct(), "links")
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
+        if state == before:
             break
-        before = seen.get
+        before = state
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component_id")).union(
         edges.select("low", "low").distinct()
     )
