@@ -97,6 +97,42 @@ def test_changes_before_creation_and_at_the_due_time(spark):
     assert_same(spark_rows(lifecycle.daily_backlog(tickets, changes)), expected_rows(("Dev", *d) for d in days))
 
 
+@pytest.mark.parametrize("folder", ["odd", "small"])
+def test_ticket_history(spark, folder, request, tmp_path):
+    root = request.getfixturevalue(folder)
+    changes, expected = changes_by_ticket(root), []
+    for t in current_tickets(root):
+        own, periods = changes.get(t["ticket_id"], []), []
+        for at in sorted({c[0] for c in own} | ({t["created_ts"]} - {None})):
+            past = [c for c in own if c[0] <= at]
+            teams = [c[3] for c in past if c[3] is not None]
+            state = (past[-1][2] if past else None, teams[-1] if teams else t["support_team"])
+            if not periods or periods[-1][1] != state:
+                periods.append((at, state))
+        ends = [at for at, _ in periods[1:]] + [None]
+        expected += [(t["ticket_id"], at, end, *state) for (at, state), end in zip(periods, ends)]
+    assert any(row[2] for row in expected)
+    for _ in range(2):  # a rerun leaves one copy
+        assert_same(spark_rows(ticket_reports.ticket_history(spark, root, str(tmp_path))), expected_rows(expected))
+
+
+def test_history_of_changes_before_creation_and_at_one_instant(spark):
+    at = lambda hour: dt.datetime(2026, 3, 1, hour, tzinfo=UTC)
+    tickets = spark.createDataFrame(
+        [("early", "BUG", "Dev", 2, at(9)), ("same", "BUG", "Dev", 2, at(9)), ("unknown", "BUG", "Dev", 2, None), ("undated", "BUG", None, 2, None)], TICKETS
+    )
+    rows = [
+        (1, "early", "TRANSFERRED", "Ops", at(8)), (2, "early", "RESOLVED", None, at(10)), (2, "early", "RESOLVED", None, at(10)),
+        (3, "same", "TRANSFERRED", "Ops", at(9)), (4, "same", "RESOLVED", None, at(9)), (5, "undated", "REOPENED", None, at(7)), (6, "other", "RESOLVED", "Ops", at(7)),
+    ]
+    changes = spark.createDataFrame(rows, "change_id long, ticket_id string, status string, support_team string, changed_at timestamp")
+    expected = [
+        ("early", at(8), at(10), "TRANSFERRED", "Ops"), ("early", at(10), None, "RESOLVED", "Ops"),
+        ("same", at(9), None, "RESOLVED", "Ops"), ("undated", at(7), None, "REOPENED", None),
+    ]
+    assert_same(spark_rows(lifecycle.ticket_history(tickets, changes)), expected_rows(expected))
+
+
 def test_consolidate_tickets(spark, odd, tmp_path):
     routing, sla = brute.rules(odd)
     clean = {"ticket_id", "customer_id", "request_type", "priority"}

@@ -7,7 +7,11 @@ import pytest
 
 import brute
 from helpers import assert_same, expected_rows, spark_rows
+from ticketflow.model import RECORD_KEY
 from ticketflow.plans import customer_reports, file_reports, quality_reports, topic_reports
+from ticketflow.session import new_run_folder
+from ticketflow.sources import read_routing_rules, read_sla_rules, read_ticket_messages
+from ticketflow.streaming.tables import StoredTable
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +96,36 @@ def test_quarantine_split_is_exact(spark, odd, records):
     assert_same(quarantine, expected)
 
 
+def test_replay_moves_repaired_records_out_of_the_quarantine(spark, odd, records, rules, monkeypatch):
+    tables = read_routing_rules(spark, odd), read_sla_rules(spark, odd)
+    split = quality_reports.quarantine_table(spark, new_run_folder(spark, "test_replay"))
+    quality_reports.write_quarantine_split(read_ticket_messages(spark, odd), *tables, split)
+    valid, released, held = Counter(), Counter(), Counter()
+    for r in records:
+        fields = [r[f] for f in brute.FIELDS]
+        repaired = [v.strip(" ").upper() if v is not None and f not in ("created_at", "request") else v for f, v in zip(brute.FIELDS, fields)]
+        codes = brute.message_errors(r["kind"], fields)
+        if codes and brute.message_errors(r["kind"], repaired):
+            held[(*key(r), brute.decode(r["value"]), tuple(codes))] += 1
+        else:
+            group = released if codes else valid
+            group[(*key(r), *repaired, brute.team(rules[0], repaired[4]), brute.hours(rules[1], repaired[5]))] += 1
+    assert released and held
+    columns = [*RECORD_KEY, *brute.FIELDS, "support_team", "sla_hours"]
+    with monkeypatch.context() as patch:  # a job that stops before the switch changes nothing
+        patch.setattr(StoredTable, "commit", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            quality_reports.release_repaired(split, *tables)
+    assert_same(spark_rows(quality_reports.read_valid_tickets(split), columns), valid)
+    assert quality_reports.read_quarantine(split).count() == sum((released + held).values())
+    moved = quality_reports.release_repaired(split, *tables)
+    assert_same(spark_rows(moved, columns), released)
+    assert moved.where("processed_at is null").count() == 0
+    assert quality_reports.release_repaired(split, *tables).count() == 0
+    assert_same(spark_rows(quality_reports.read_valid_tickets(split), columns), valid + released)
+    assert_same(spark_rows(quality_reports.read_quarantine(split)), held)
+
+
 def test_duplicate_ticket_ids(spark, odd, records):
     actual = spark_rows(quality_reports.duplicate_ticket_ids(spark, odd))
     counts = Counter(r["ticket_id"] for r in records if r["ticket_id"] is not None)

@@ -32,11 +32,11 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "delivery_reconciliation", "send_error_summary", "topic_partition_stats", "dedupe_retried_messages",
         "priority_changes", "distinct_ticket_metrics", "customer_ticket_profile", "top_customers_by_tickets",
         "repeated_requests", "customer_ticket_bursts", "approx_distinct_customers_daily", "infer_request_type",
-        "sla_breaches", "daily_backlog", "routing_outcomes", "consolidate_tickets",
+        "sla_breaches", "daily_backlog", "routing_outcomes", "consolidate_tickets", "ticket_history",
         "backfill_time_range", "stream_tickets_to_json", "stream_tickets_to_parquet", "stream_ticket_metrics",
         "upsert_ticket_state", "urgent_ticket_alerts", "publish_enriched_tickets", "customer_escalation_alerts",
         "stream_windowed_counts_watermark", "approx_heavy_customers", "stream_open_tickets", "stream_unique_tickets",
-        "erase_customer_tickets",
+        "erase_customer_tickets", "replay_quarantined_tickets",
     }
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module in modules:

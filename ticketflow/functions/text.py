@@ -31,10 +31,10 @@ def normalize_request(text: Column) -> Column:
     """NFC, white-space runs collapsed to one space, trimmed, lower-cased.
 
     Spark runs a Python UDF on every row that reaches it, whatever condition
-    surrounds it, so ASCII texts (already NFC) are handed to it as NULL: they
+    surrounds it, so texts without characters from U+0300 on, where the first
+    combining marks stand, are handed to it as NULL: they are NFC already and
     cost a null slot in the Arrow batch instead of a Python call.
     """
-    ascii_only = text.rlike(r"^[\x00-\x7F]*$")
-    composed = F.coalesce(_nfc(F.when(~ascii_only, text)), text)
+    composed = F.coalesce(_nfc(F.when(text.rlike(r"[^\x{0}-\x{2FF}]"), text)), text)
     collapsed = F.regexp_replace(composed, _WHITESPACE, " ")
     return F.lower(F.trim(collapsed))

@@ -88,6 +88,42 @@ def daily_backlog(tickets: DataFrame, changes: DataFrame) -> DataFrame:
     return teams.select("support_team", "date", "opened", "resolved", F.sum("more_open").over(team_days).alias("open_at_end"))
 
 
+def ticket_history(tickets: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each ticket's periods of one status and one team, without gaps or overlaps; the last has no end.
+
+    ``tickets`` needs ``ticket_id``, ``support_team`` and ``created_ts``. The history begins with the
+    creation or the first change, whichever is earlier; a ticket with neither has none. The status is
+    null before the first change. A change that names no team leaves the ticket with the team it had.
+    Changes at one instant are merged before they are ordered.
+    """
+    own = tickets.select("ticket_id", F.col("support_team").alias("own_team"), "created_ts")
+    change = changes.where("changed_at is not null").select(
+        F.col("ticket_id").alias("_changed"), "changed_at",
+        F.struct("change_id", "status").alias("change"),
+        F.when(F.col("support_team").isNotNull(), F.struct("change_id", "support_team")).alias("named"),
+    )
+    instants = change.groupBy("_changed", "changed_at").agg(F.max("change").alias("change"), F.max("named").alias("named"))
+    rows = own.join(instants, F.col("ticket_id") == F.col("_changed"), "left")
+    both = [F.struct(F.col(at).alias("at"), F.lit(changed).alias("changed")) for at, changed in (("created_ts", False), ("changed_at", True))]
+    events = rows.select("ticket_id", "own_team", "change", "named", F.inline(F.array(*both)))
+    events = events.where("at is not null").groupBy("ticket_id", "own_team", "at").agg(
+        F.max(F.when(F.col("changed"), F.col("change"))).alias("change"), F.max(F.when(F.col("changed"), F.col("named"))).alias("named")
+    )
+    in_order = Window.partitionBy("ticket_id").orderBy("at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = events.select(
+        "ticket_id", "at",
+        F.struct(
+            F.last("change", ignorenulls=True).over(so_far)["status"].alias("status"),
+            F.coalesce(F.last("named", ignorenulls=True).over(so_far)["support_team"], "own_team").alias("support_team"),
+        ).alias("state"),
+    )
+    starts = states.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return starts.select(
+        "ticket_id", F.col("at").alias("valid_from"), F.lead("at").over(in_order).alias("valid_to"), "state.status", "state.support_team"
+    )
+
+
 def routing_outcomes(tickets: DataFrame, changes: DataFrame) -> DataFrame:
     """Tickets per request type, team they were routed to and team that resolved them last.
 

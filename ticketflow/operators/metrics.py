@@ -60,11 +60,19 @@ def hourly_counts(timed: DataFrame, by: str) -> DataFrame:
 
 
 def sliding_load(timed: DataFrame, by: str, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
-    """Records per epoch-aligned sliding window of creation time and ``by`` value."""
-    return (
+    """Records per epoch-aligned sliding window of creation time and ``by`` value.
+
+    ``length`` is a multiple of ``slide``. Records are counted once per slide; only these
+    counts are copied into the windows that cover the slide.
+    """
+    slides = (
         timed.where(F.col("created_ts").isNotNull())
-        .groupBy(F.window("created_ts", length, slide).alias("w"), by)
+        .groupBy(F.window("created_ts", slide)["start"].alias("slide"), by)
         .agg(F.count(F.lit(1)).alias("records"))
+    )
+    return (
+        slides.groupBy(F.window("slide", length, slide).alias("w"), by)
+        .agg(F.sum("records").alias("records"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), by, "records")
     )
 

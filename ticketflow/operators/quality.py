@@ -28,6 +28,11 @@ def validate_files(files: DataFrame) -> DataFrame:
     )
 
 
+def repair_fields(rows: DataFrame) -> DataFrame:
+    """Ids, type and priority without surrounding spaces and in upper case; creation time and request as they are."""
+    return rows.withColumns({name: F.upper(F.trim(name)) for name in ("ticket_id", "customer_id", "request_type", "priority")})
+
+
 def error_summary(validated: DataFrame) -> DataFrame:
     """Records per error code that occurs, plus a 'valid' row that is present even at 0.
 

@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
+from ticketflow.functions.validation import field_error_codes
 from ticketflow.model import ENRICHED_SCHEMA, MESSAGE_SCHEMA, RECORD_KEY, TICKET_FIELDS
 from ticketflow.operators import parse, quality
 from ticketflow.operators.enrich import enrich
 from ticketflow.session import new_run_folder
 from ticketflow.sources import read_routing_rules, read_sla_rules, read_ticket_files, read_ticket_messages
+from ticketflow.streaming.tables import StoredTable
+
+_VALID_COLUMNS = (*RECORD_KEY, *TICKET_FIELDS, "support_team", "sla_hours", "processed_at")
+_SPLIT_SCHEMA = T.StructType(
+    [field for field in MESSAGE_SCHEMA.fields if field.name in RECORD_KEY]
+    + list(ENRICHED_SCHEMA.fields)
+    + [T.StructField("payload", T.StringType(), True), T.StructField("errors", T.ArrayType(T.StringType(), True), True)]
+)
 
 
 # DuckDB statement of the repeated topic ticket ids.
@@ -97,58 +106,76 @@ def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.payload_field_profile(parsed)
 
 
-def write_quarantine_split(records: DataFrame, routing: DataFrame, sla: DataFrame, output: str) -> str:
+def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
+    """The stored table of valid and rejected records in the folder ``path``."""
+    return StoredTable(spark, path, _SPLIT_SCHEMA)
+
+
+def write_quarantine_split(records: DataFrame, routing: DataFrame, sla: DataFrame, table: StoredTable) -> None:
     """Write every record once: valid ones enriched, rejected ones with payload and codes.
 
-    Both outcomes go out in a single write partitioned by ``outcome``, so each
-    record lands in exactly one of ``outcome=valid`` and ``outcome=quarantine``
-    and the input is parsed once. Returns ``output``.
+    The input is parsed once, and both outcomes come into force in one step, in
+    place of what the table held.
     """
     validated = quality.validate_messages(parse.parse_messages(records, keep=()))
-    enriched = enrich(validated, routing, sla)
-    rows = enriched.select(
-        *RECORD_KEY, *TICKET_FIELDS, "support_team", "sla_hours", "processed_at",
-        F.when(~F.col("valid"), F.col("payload")).alias("payload"),
-        "errors",
-        F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
-    )
-    rows.write.mode("errorifexists").partitionBy("outcome").parquet(output)
-    return output
-
-
-def _split_schema() -> T.StructType:
-    return T.StructType(
-        [f for f in MESSAGE_SCHEMA.fields if f.name in RECORD_KEY]
-        + list(ENRICHED_SCHEMA.fields)
-        + [
-            T.StructField("payload", T.StringType(), True),
-            T.StructField("errors", T.ArrayType(T.StringType(), True), True),
-            T.StructField("outcome", T.StringType(), True),
-        ]
+    rows = enrich(validated, routing, sla).withColumns(
+        {"payload": F.when(~F.col("valid"), F.col("payload")), "rejected": (~F.col("valid")).cast("int")}
     )
+    before = table.parts()
+    table.commit(table.write(rows, by="rejected"), before)
 
 
-def read_valid_tickets(spark: SparkSession, output: str) -> DataFrame:
-    """The enriched valid tickets of a split written by ``write_quarantine_split``."""
-    rows = spark.read.schema(_split_schema()).parquet(output)
-    return rows.where(F.col("outcome") == "valid").select(
-        *RECORD_KEY, *TICKET_FIELDS, "support_team", "sla_hours", "processed_at"
-    )
+def _of_outcome(table: StoredTable, rejected: int) -> list[dict]:
+    return [part for part in table.parts() if part["rejected"] == rejected]
+
+
+def read_valid_tickets(table: StoredTable) -> DataFrame:
+    """The enriched valid tickets of a split, those released from the quarantine included."""
+    return table.read(_of_outcome(table, 0)).select(*_VALID_COLUMNS)
 
 
-def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+def read_quarantine(table: StoredTable) -> DataFrame:
     """The rejected records of a split, with payload and error codes."""
-    rows = spark.read.schema(_split_schema()).parquet(output)
-    return rows.where(F.col("outcome") == "quarantine").select(*RECORD_KEY, "payload", "errors")
+    return table.read(_of_outcome(table, 1)).select(*RECORD_KEY, "payload", "errors")
+
+
+def release_repaired(table: StoredTable, routing: DataFrame, sla: DataFrame) -> DataFrame:
+    """Move the records that :func:`quality.repair_fields` makes valid out of the quarantine, and return them.
+
+    The released tickets and what is left of the quarantine are written in one pass and
+    replace the old quarantine in one step, so a job that stops half way leaves every record
+    where it was. Other records keep their payload and codes. A second run releases nothing.
+    """
+    quarantine = _of_outcome(table, 1)
+    stored = table.read(quarantine).withColumn("stored", F.struct("*"))
+    rows = enrich(quality.repair_fields(stored), routing, sla).withColumn("rejected", (F.size(field_error_codes()) > 0).cast("int"))
+    rows = rows.withColumns({"payload": F.lit(None).cast("string"), "errors": F.array().cast("array<string>")})
+    names = table.schema.fieldNames()
+    columns = [F.when(F.col("rejected") == 1, F.col(f"stored.{name}")).otherwise(F.col(name)).alias(name) for name in names]
+    written = table.write(rows.select("rejected", *columns), by="rejected")
+    released = [part for part in written if not part["rejected"]]
+    if released:
+        table.commit(written, quarantine)
+    else:
+        table.discard(written)
+    return table.read(released).select(*_VALID_COLUMNS)
+
+
+def _new_split(spark: SparkSession, root: str, job: str) -> StoredTable:
+    table = quarantine_table(spark, new_run_folder(spark, job))
+    write_quarantine_split(read_ticket_messages(spark, root), read_routing_rules(spark, root), read_sla_rules(spark, root), table)
+    return table
 
 
 def quarantine_ticket_messages(spark: SparkSession, root: str) -> DataFrame:
     """Split topic records into valid enriched tickets and a quarantine; return the quarantine."""
-    output = new_run_folder(spark, "quarantine_ticket_messages")
-    write_quarantine_split(
-        read_ticket_messages(spark, root), read_routing_rules(spark, root), read_sla_rules(spark, root), output
-    )
-    return read_quarantine(spark, output)
+    return read_quarantine(_new_split(spark, root, "quarantine_ticket_messages"))
+
+
+def replay_quarantined_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Release rejected records whose only faults are letter case and surrounding spaces; return them repaired."""
+    table = _new_split(spark, root, "replay_quarantined_tickets")
+    return release_repaired(table, read_routing_rules(spark, root), read_sla_rules(spark, root))
 
 
 def validate_ticket_files(spark: SparkSession, root: str) -> DataFrame:

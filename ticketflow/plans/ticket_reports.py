@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticketflow.functions.event_time import parse_created_at
 from ticketflow.operators import consolidate, lifecycle
@@ -14,6 +15,15 @@ from ticketflow.operators.parse import parse_messages
 from ticketflow.operators.versions import latest_versions
 from ticketflow.session import new_run_folder
 from ticketflow.sources import read_routing_rules, read_sla_rules, read_status_changes, read_ticket_files, read_ticket_messages
+from ticketflow.streaming.tables import StoredTable
+
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("ticket_id", T.StringType(), True),
+    T.StructField("valid_from", T.TimestampType(), True),
+    T.StructField("valid_to", T.TimestampType(), True),
+    T.StructField("status", T.StringType(), True),
+    T.StructField("support_team", T.StringType(), True),
+])
 
 
 def current_tickets(spark: SparkSession, root: str) -> DataFrame:
@@ -37,6 +47,18 @@ def routing_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.routing_outcomes(current_tickets(spark, root), read_status_changes(spark, root))
 
 
+def ticket_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write who held each ticket when, and in which status, as a stored table in ``output``, and return it.
+
+    A rerun replaces the table's rows in one step. Without ``output`` the folder is a new one.
+    """
+    table = StoredTable(spark, f"{output or new_run_folder(spark, 'ticket_history')}/history", HISTORY_SCHEMA)
+    table.sweep()  # what the run before this one replaced
+    before = table.parts()
+    table.commit(table.write(lifecycle.ticket_history(current_tickets(spark, root), read_status_changes(spark, root))), before)
+    return table.read()
+
+
 def consolidate_tickets(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Write all tickets from topic and files as the table ``tickets`` in the folder ``output``, and return it.
 
