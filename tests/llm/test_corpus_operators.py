@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from ticketflow.llm.chat_format import format_chats
 from ticketflow.llm.decontamination import find_leaks, remove_leaks
 from ticketflow.llm.exact_dedup import exact_duplicates
+from ticketflow.llm.jobs import URL_RULES
 from ticketflow.llm.language import identify_language, learn_profiles
 from ticketflow.llm.licenses import scan_licenses
 from ticketflow.llm.mixing import mix_sources
 from ticketflow.llm.near_dedup import near_duplicates
 from ticketflow.llm.quality import score_quality
 from ticketflow.llm.secret_scan import SENSITIVE, assigned_literals, scan_secrets
-from ticketflow.llm.url_filter import filter_urls
+from ticketflow.llm.url_filter import filter_urls, host, judge_urls, matching_rule, path
 
 # The columns beyond the first four clash with names that operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, id long, size long, hash string"
@@ -188,6 +189,23 @@ def test_url_rules_and_learnt_verdicts(spark):
     assert {r.verdict for r in filter_urls(pages, {}).collect()} == {"allow"}
 
 
+def test_learnt_verdicts_hold_for_unseen_hosts(spark, data_dir):
+    """Whole hosts are left out of training; what rules say about them is compared with the trees and with a guess by suffix."""
+    pages = spark.read.parquet(f"{data_dir}/sf0.1/pages.parquet").select(F.col("page_id").alias("id"), "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
+    rule = matching_rule(URL_RULES, F.col("host"), F.col("path"))
+    block = F.when(rule.isNotNull(), rule.isin([r for r, verdict in URL_RULES.items() if verdict == "block"]).cast("double"))
+    unseen = F.crc32("host") % 4 == 0
+    rows = pages.select("*", block.alias("truth"), F.when(~unseen, block).alias("label"), unseen.alias("unseen"))
+    judged = judge_urls(rows).select("host", "truth", "label", "unseen", "blocked").toPandas()
+    suffix = judged.host.str.rsplit(".", n=1).str[-1]
+    guess = suffix.map(judged[judged.label.notna()].groupby(suffix).label.mean() > 0.5)
+    asked = judged.unseen & judged.truth.notna()
+    right = ((judged.blocked == judged.truth)[asked].mean(), (guess == judged.truth)[asked].mean())
+    assert asked.sum() > 100 and right[0] > right[1] + 0.1, right
+    undecided = judged[judged.truth.isna()].groupby(suffix).blocked.mean()
+    assert undecided["com"] < 0.9, undecided  # a rule for one folder doesn't block the whole suffix
+
+
 def test_leaks_are_found_and_clean_documents_stay(spark):
     items = [(i, prose(1000 + i, 12 + 9 * i)) for i in range(8)] + [(8, None), (9, "too short")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -1,4 +1,9 @@
-"""URL filter: host and path rules, and boosted trees for URLs that no rule decides."""
+"""URL filter: host and path rules, and boosted trees for URLs that no rule decides.
+
+The trees learn from the URLs that rules decide. What they are told about a URL's
+suffix and first folder is how often other hosts are blocked there, so a rule for
+one part of a suffix doesn't decide all the rest of it.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +18,13 @@ from ticketflow.llm.tables import RunTables, bounded_sample
 #: Labelled URLs of each verdict that the trees are trained on, at most.
 FIT_URLS = 20_000
 TREES, DEPTH = 15, 4
-FEATURES = ("length", "depth", "digits", "entropy", "parameters", "labels", "hyphens", "suffix_length", "suffix_blocked")
+#: Groups of hosts. Blocked shares are counted over the hosts of all other groups.
+GROUPS = 5
+#: Suffixes and folders with a smaller share of all URLs count as unknown, so there are at most 1,000 known ones of each.
+LEAST_SHARE = 0.001
+FEATURES = (
+    "length", "depth", "digits", "entropy", "parameters", "labels", "hyphens", "suffix_length", "suffix_blocked", "folder_blocked"
+)
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -37,50 +48,68 @@ def matching_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
     return found
 
 
-def lexical_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Add ``FEATURES`` to rows with ``url``, ``host`` and ``path``. ``suffixes`` gives the blocked share of host suffixes."""
+def _placed(urls: DataFrame) -> DataFrame:
+    """Add the host's ``suffix`` (top-level domain) and ``group``, and the path's first ``folder``."""
+    return urls.withColumns({
+        "suffix": F.substring_index("host", ".", -1),
+        "folder": F.regexp_extract("path", "^/([^/]*)/", 1),
+        "group": F.pmod(F.xxhash64("host"), F.lit(GROUPS)).cast("int"),
+    })
+
+
+def blocked_shares(urls: DataFrame, column: str, tables: RunTables) -> DataFrame:
+    """For each frequent value of ``column``: the blocked share of all its URLs, once without each group of hosts.
+
+    ``urls`` needs ``group`` and ``label`` (1: block, null: undecided).
+    """
+    others = [F.col("group") != group for group in range(GROUPS)]
+    shares = [(F.count_if(other & (F.col("label") == 1)) + 1) / (F.count_if(other) + 2) for other in others]
+    counts = tables.save(urls.groupBy(column).agg(F.count("*").alias("urls"), F.array(*shares).alias(f"{column}_shares")), column)
+    total = counts.agg(F.sum("urls")).first()[0] or 0
+    return counts.where(F.col("urls") >= LEAST_SHARE * total).drop("urls")
+
+
+def lexical_features(urls: DataFrame, shares: dict[str, DataFrame]) -> DataFrame:
+    """Add ``FEATURES`` to rows with ``url``, ``host`` and ``path``. ``shares`` holds the :func:`blocked_shares` by column."""
     url, length = F.coalesce("url", F.lit("")), F.greatest(F.length(F.coalesce("url", F.lit(""))), F.lit(1))
     share = lambda c: (F.length(url) - F.length(F.replace(url, c))) / length
     letters = F.filter(F.array_distinct(F.split(url, "")), lambda c: c != "")
     count = lambda pattern: F.regexp_count(url, F.lit(pattern)).cast("double")
-    return (
-        urls.withColumn("suffix", F.substring_index("host", ".", -1))
-        .join(suffixes, "suffix", "left")
-        .withColumns(
-            {
-                "length": length.cast("double"),
-                "depth": F.regexp_count("path", F.lit("/[^/]")).cast("double"),
-                "digits": count("[0-9]") / length,
-                "entropy": F.aggregate(letters, F.lit(0.0), lambda total, c: total - share(c) * F.log2(share(c))),
-                "parameters": count("[?&][^&#]"),
-                "labels": F.size(F.split("host", r"\.")).cast("double"),
-                "hyphens": F.regexp_count("host", F.lit("-")).cast("double"),
-                "suffix_length": F.length("suffix").cast("double"),
-                "suffix_blocked": F.coalesce("blocked", F.lit(0.5)),
-            }
-        )
+    rows = _placed(urls)
+    for column, known in shares.items():
+        rows = rows.join(F.broadcast(known), column, "left")
+    return rows.withColumns(
+        {
+            "length": length.cast("double"),
+            "depth": F.regexp_count("path", F.lit("/[^/]")).cast("double"),
+            "digits": count("[0-9]") / length,
+            "entropy": F.aggregate(letters, F.lit(0.0), lambda total, c: total - share(c) * F.log2(share(c))),
+            "parameters": count("[?&][^&#]"),
+            "labels": F.size(F.split("host", r"\.")).cast("double"),
+            "hyphens": F.regexp_count("host", F.lit("-")).cast("double"),
+            "suffix_length": F.length("suffix").cast("double"),
+        }
+        | {f"{column}_blocked": F.coalesce(F.get(f"{column}_shares", "group"), F.lit(0.5)) for column in shares}
     )
 
 
-def train_url_model(labelled: DataFrame, id_column: str) -> tuple[PipelineModel | None, DataFrame]:
-    """Boosted trees over lexical features of rows with ``url``, ``host``, ``path`` and ``label`` (1: block).
+def judge_urls(urls: DataFrame, id_column: str = "id") -> DataFrame:
+    """Add ``blocked`` to rows with ``url``, ``host``, ``path`` and ``label`` (1: block, 0: allow, null: undecided).
 
-    Returns the model, null unless both labels occur, and the smoothed blocked
-    share of each host suffix (top-level domain).
+    Boosted trees over lexical features learn from the labelled rows and judge all. Unless both
+    labels occur nothing is blocked.
     """
-    tables = RunTables(labelled.sparkSession, "url_filter")
-    suffixes = tables.save(
-        labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix"))
-        .agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("blocked")),
-        "suffixes",
-    )
-    sample = bounded_sample(labelled, id_column, "label", FIT_URLS)
+    tables = RunTables(urls.sparkSession, "url_filter")
+    sample = bounded_sample(urls.where("label is not null"), id_column, "label", FIT_URLS)
     if sample.select("label").distinct().count() < 2:
-        return None, suffixes
+        return urls.withColumn("blocked", F.lit(False))
+    placed = _placed(urls).select("suffix", "folder", "group", "label")
+    shares = {column: blocked_shares(placed, column, tables) for column in ("suffix", "folder")}
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=0, cacheNodeIds=False)
-    rows = tables.save(assembler.transform(lexical_features(sample, suffixes)).select("features", "label"), "features")
-    return PipelineModel([assembler, trees.fit(rows.coalesce(4))]), suffixes
+    rows = tables.save(assembler.transform(lexical_features(sample, shares)).select("features", "label"), "features")
+    model = PipelineModel([assembler, trees.fit(rows.coalesce(4))])
+    return model.transform(lexical_features(urls, shares)).select(*urls.columns, (F.col("prediction") == 1).alias("blocked"))
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str], url_column: str = "url", id_column: str = "page_id") -> DataFrame:
@@ -97,10 +126,6 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], url_column: str = "url"
     rows = rows.withColumn("rule", matching_rule(rules, F.col("host"), F.col("path")))
     decided = F.element_at(F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]), F.col("rule")) if rules else F.lit(None).cast("string")
     rows = rows.withColumn("decided", decided)
-    labelled = rows.where("decided is not null").withColumn("label", (F.col("decided") == "block").cast("double"))
-    model, suffixes = train_url_model(labelled, "id")
-    judged = F.lit("allow")
-    if model is not None:
-        rows = model.transform(lexical_features(rows, suffixes))
-        judged = F.when(F.col("prediction") == 1, "block").otherwise("allow")
-    return rows.select(F.col("id").alias(id_column), "host", "path", "rule", F.coalesce("decided", judged).alias("verdict"))
+    judged = judge_urls(rows.withColumn("label", (F.col("decided") == "block").cast("double")))
+    verdict = F.coalesce("decided", F.when(F.col("blocked"), "block").otherwise("allow"))
+    return judged.select(F.col("id").alias(id_column), "host", "path", "rule", verdict.alias("verdict"))
