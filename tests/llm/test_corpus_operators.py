@@ -189,6 +189,41 @@ def test_url_rules_and_learnt_verdicts(spark):
     assert {r.verdict for r in filter_urls(pages, {}).collect()} == {"allow"}
 
 
+def test_licenses_with_the_same_opening_are_told_apart(spark):
+    terms = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+    conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+    disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+    disclaimer in the documentation and/or other materials provided with the distribution."""
+    names = """3. Neither the name of the Example Institute nor the names of its contributors may be used to endorse or promote products
+    derived from this software without specific prior written permission."""
+    disclaimer = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+    SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+    (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+    HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING
+    IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    texts = [f"{terms} {disclaimer}", f"Copyright 2020 {terms} {names} {disclaimer} more", f"{terms} {names}", f"{terms} Pay first. {disclaimer}"]
+    got = {r.doc_id: r.labels for r in scan_licenses(documents(spark, texts)).collect()}
+    assert list(map(got.get, sorted(got))) == ["bsd,bsd-2-clause", "bsd,bsd-3-clause", "bsd", "bsd"]
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame(
+        [(1, "Who wrote the blue opera?", None), (2, "Capital of Freedonia?", "Port Amber"), (3, "Who is it?", None), (4, "", None), (5, "?", "x")],
+        "item_id long, text string, answer string",
+    )
+    texts = [
+        "so who WROTE the blue opera then", "who wrote the very blue opera", "capital of freedonia: it is Port Amber.",
+        "capital of freedonia " + "far " * 40 + "port amber", "who is it", None, "", "who wrote the", "blue opera who wrote the blue opera",
+    ]
+    docs = documents(spark, texts)
+    first = docs.agg(F.min("doc_id")).first()[0]
+    found = {(r.doc_id - first, r.item_id, r.first_word, r.answer_found) for r in find_leaks(docs, benchmark, answer_column="answer").collect()}
+    assert found == {(0, 1, 1, None), (2, 2, 0, True), (8, 1, 2, None)}
+    clean = {r.doc_id - first for r in remove_leaks(docs, benchmark, answer_column="answer").collect()}
+    assert clean == set(range(len(texts))) - {0, 2, 8}
+
+
 def test_learnt_verdicts_hold_for_unseen_hosts(spark, data_dir):
     """Whole hosts are left out of training; what rules say about them is compared with the trees and with a guess by suffix."""
     pages = spark.read.parquet(f"{data_dir}/sf0.1/pages.parquet").select(F.col("page_id").alias("id"), "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))

@@ -5,7 +5,8 @@ gives a small latent space in which a leaked benchmark item lies close to the
 passages that hold it, even if words were changed. Close pairs are then checked
 on their words: the longest common subsequence must cover most of the item
 within a span of about its length, and where the benchmark has answers, a
-paraphrase counts only if the answer is near.
+paraphrase counts only if the answer is near. Items of a few words are too short
+for that and are found where they stand word for word.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketflow.llm.tables import RunTables, hash_share
-from ticketflow.llm.words import ALPHANUMERIC, Words, slices
+from ticketflow.llm.words import ALPHANUMERIC, Words, run_hashes, slices
 
 #: A short passage has 5 cells of 4 words and begins at every cell, a long one has 10 and begins at every second.
 CELL_WORDS, SHORT_CELLS, LONG_CELLS = 4, 5, 10
@@ -34,6 +35,8 @@ DIMENSIONS, FIT_DOCUMENTS = 64, 4_000
 LEAST_COSINE = 0.7
 #: Benchmark items that are searched for at once; more are searched block by block.
 ITEM_BLOCK = 2_000
+#: Words before and after a short item among which its answer must stand, and the fewest words of one without an answer.
+ANSWER_REACH, SHORTEST_ITEM = 16, 4
 
 LEAK_COLUMNS = "similarity double, common_share double, first_word long, n_words long, answer_found boolean"
 
@@ -155,13 +158,52 @@ class ItemIndex:
         answer, near = self.answers[i], None
         if len(answer):
             around = text[max(0, best[2] - 2 * n) : best[2] + best[3] + 2 * n]
-            windows = np.lib.stride_tricks.sliding_window_view(around, len(answer)) if len(around) >= len(answer) else np.empty((0, 1))
-            near = bool((windows == answer).all(axis=1).any()) if len(windows) else False
+            near = _holds(around, answer)
             if not near and best[1] < self.verbatim_share:
                 return None
         return (*best, near)
 
 
+class ShortItems:
+    """Benchmark items of a few words, found where all their words stand in a row.
+
+    An item with an answer also needs the answer near by. Without one, items of fewer than
+    ``SHORTEST_ITEM`` words are left out, as such phrases are everyday language.
+    """
+
+    def __init__(self, ids: list[int], texts: list[str], answers: list[str | None]):
+        words, spoken = Words.of(pa.array(texts, pa.string()), ALPHANUMERIC), Words.of(pa.array(answers, pa.string()), ALPHANUMERIC)
+        #: By number of words: the items' ids and answers under the hash of their words.
+        self.items: dict[int, dict[int, list[tuple[int, np.ndarray]]]] = {}
+        for i, n in enumerate(words.counts.tolist()):
+            answer = spoken.hashes[spoken.first[i] : spoken.first[i + 1]]
+            if n >= (1 if len(answer) else SHORTEST_ITEM):
+                key = int(run_hashes(words.hashes[words.first[i] : words.first[i + 1]], n)[0])
+                self.items.setdefault(n, {}).setdefault(key, []).append((ids[i], answer))
+
+    def leaks(self, texts: pa.Array) -> Iterator[Leak]:
+        """The first match of each item in each text that holds it."""
+        words, found = Words.of(texts, ALPHANUMERIC), set()
+        for n, items in self.items.items():
+            runs = run_hashes(words.hashes, n)
+            at = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+            rows = np.searchsorted(words.first, at, "right") - 1
+            inside = at + n <= words.first[rows + 1]
+            for start, row in zip(at[inside].tolist(), rows[inside].tolist()):
+                for item, answer in items[int(runs[start])]:
+                    opens, closes = words.first[row], words.first[row + 1]
+                    sides = words.hashes[max(opens, start - ANSWER_REACH) : start], words.hashes[start + n : min(closes, start + n + ANSWER_REACH)]
+                    near = any(_holds(side, answer) for side in sides) if len(answer) else None
+                    if near is not False and (row, item) not in found:
+                        found.add((row, item))
+                        yield Leak(row, item, 1.0, 1.0, int(start - opens), n, near)
+
+
+def _holds(words: np.ndarray, run: np.ndarray) -> bool:
+    """Whether the words of ``run`` stand in a row in ``words``."""
+    return len(words) >= len(run) and bool((np.lib.stride_tricks.sliding_window_view(words, len(run)) == run).all(axis=1).any())
+
+
 def _sums(vectors: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
     """The sum of its words' vectors for each text, given by its terms."""
     return np.stack([vectors[terms].sum(axis=0) for terms in texts]) if texts else np.empty((0, vectors.shape[1]), np.float32)
@@ -264,11 +306,8 @@ def item_indexes(
     least_words: int = 8,
     least_share: float = 0.7,
     verbatim_share: float = 0.9,
-) -> list[ItemIndex]:
-    """Indexes of all benchmark items with ``least_words`` words or more, ``ITEM_BLOCK`` items each.
-
-    Shorter items are not searched for: a few words say nothing about a leak.
-    """
+) -> Iterator[ItemIndex | ShortItems]:
+    """Indexes of all benchmark items, about ``ITEM_BLOCK`` items at a time. Items under ``least_words`` words are :class:`ShortItems`."""
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     answer = F.lit(None) if answer_column is None else F.col(answer_column)
     items = benchmark.select(
@@ -279,14 +318,14 @@ def item_indexes(
     documents = texts.count()
     share = min(1.0, FIT_DOCUMENTS / max(1, documents))
     sample = RunTables(docs.sparkSession, "decontamination").save(texts.where(hash_share("id") < share), "sample")
-    indexes = []
     for block in range(blocks):
         rows = sorted(map(tuple, items.where(F.col("block") == block).drop("block").collect()), key=repr)
         counts = Words.of(pa.array([r[1] for r in rows], pa.string()), ALPHANUMERIC).counts
+        if short := [r for r, n in zip(rows, counts) if 0 < n < least_words]:
+            yield ShortItems(*map(list, zip(*short)))
         if rows := [r for r, n in zip(rows, counts) if n >= least_words]:
             index = ItemIndex(*map(list, zip(*rows)), least_share, verbatim_share)
-            indexes.append(_fit(texts, sample, index, documents))
-    return indexes
+            yield _fit(texts, sample, index, documents)
 
 
 def find_leaks(
@@ -299,17 +338,18 @@ def find_leaks(
     (``first_word``, from 0) and its length (``n_words``), and ``answer_found``
     (null where the item has no answer). ``options`` are those of
     :func:`item_indexes`. Null and empty texts and items match nothing; rows that
-    repeat an id are each searched; other columns are ignored.
+    repeat an id are each searched; other columns are ignored. The driver holds one
+    block of items at a time: what is found of them is written before the next is read.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = T.StructType([source.schema["id"], T.StructField("item_id", T.LongType()), *T.StructType.fromDDL(LEAK_COLUMNS)])
-    found = docs.sparkSession.createDataFrame([], schema)
+    found, tables = docs.sparkSession.createDataFrame([], schema), RunTables(docs.sparkSession, "leaks")
     for index in item_indexes(docs, benchmark, text_column, id_column, **options):
-        found = found.union(source.mapInArrow(_searcher(index), schema))
+        found = found.union(tables.save(source.mapInArrow(_searcher(index), schema), "block"))
     return found.withColumnRenamed("id", id_column)
 
 
-def _searcher(index: ItemIndex):
+def _searcher(index: ItemIndex | ShortItems):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             leaks = list(index.leaks(batch.column("text")))
@@ -327,7 +367,7 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text
     """The rows of ``docs``, with all their columns, whose text holds no benchmark item. See :func:`find_leaks`."""
     for index in item_indexes(docs, benchmark, text_column, id_column, **options):
 
-        def run(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], index: ItemIndex | ShortItems = index) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, text_column):
                 clean = np.ones(len(batch), bool)
                 clean[[leak.row for leak in index.leaks(batch.column(text_column))]] = False

@@ -25,8 +25,37 @@ PHRASES = (
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 )
-#: Longer or variable notices.
+_BSD_TERMS = """
+redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+[1] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+[2] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer
+in the documentation and or other materials provided with the distribution
+"""
+_BSD_NAMES = """
+[3] neither the name of {12} nor the names of its contributors may be used to endorse or promote products derived from this software
+without specific prior written permission
+"""
+_BSD_DISCLAIMER = """
+this software is provided by {12} as is and any express or implied warranties including but not limited to the implied warranties of
+merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be liable for any direct indirect incidental
+special exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or
+profits or business interruption however caused and on any theory of liability whether in contract strict liability or tort including
+negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage
+"""
+_ISC_GRANT = "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted"
+_ISC_NOTICE = "provided that the above copyright notice and this permission notice appear in all copies"
+_ISC_DISCLAIMER = """
+the software is provided as is and {12} disclaims all warranties with regard to this software including all implied warranties of
+merchantability and fitness in no event shall {12} be liable for any special direct indirect or consequential damages or any damages
+whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other tortious action arising out
+of or in connection with the use or performance of this software
+"""
+#: Longer or variable notices. Licenses that share their opening are told apart by their whole text.
 TEMPLATES = (
+    ("bsd-2-clause", _BSD_TERMS + _BSD_DISCLAIMER),
+    ("bsd-3-clause", _BSD_TERMS + _BSD_NAMES + _BSD_DISCLAIMER),
+    ("isc", f"{_ISC_GRANT} {_ISC_NOTICE} {_ISC_DISCLAIMER}"),
+    ("0bsd", f"{_ISC_GRANT} {_ISC_DISCLAIMER}"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software {8} to deal in the software without restriction"),
     ("apache-2", "licensed under the apache [software] license [version] 2"),
     ("gpl-2", "gnu general public license [as published by the free software foundation] [either] version 2"),

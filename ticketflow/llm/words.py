@@ -109,6 +109,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             start = stop
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each place on, as far as there are that many."""
+    value = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for i in range(width):
+        value = mix(value * _MULTIPLIER + words[i : i + len(value)])
+    return value
+
+
 def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's distinct runs of ``width`` words, ascending, and where each text's begin.
 
