@@ -210,6 +210,23 @@ def test_console_sink_reports_every_record(spark, small, staged):
     assert seen == read_ticket_messages(spark, small).count()
 
 
+def test_console_sink_sends_few_rows_to_the_driver(spark, medium, capsys):
+    from ticketflow.streaming import sinks
+
+    stream = pipeline.enriched_tickets(jobs.topic_records(spark, medium), read_routing_rules(spark, medium), read_sla_rules(spark, medium))
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "500k")  # the topic's rows take some megabytes
+    try:
+        query = sinks.console_sink(stream, trigger=pipeline.AVAILABLE_NOW, num_rows=3)
+        pipeline.await_all(spark, [query])
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+    printed = capsys.readouterr().out
+    assert "Batch: 0" in printed and printed.count("|TCK-") == 3 and "only showing top 3 rows" in printed
+    assert sum(p["numInputRows"] for p in query.recentProgress) == read_ticket_messages(spark, medium).count()
+
+
 def test_escalations_across_restarts_include_late_records(spark, medium):
     run = new_run_folder(spark, "test_escalation_restarts")
     arrivals = f"{run}/arrivals"

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -66,15 +67,22 @@ def parquet_sink(stream: DataFrame, output_root: str, name: str = "parquet", *,
 
 
 def console_sink(stream: DataFrame, *, trigger: dict | None = None, num_rows: int = 20) -> StreamingQuery:
-    """Print each micro-batch to standard output without truncating cells.
+    """Print the first rows of each micro-batch to standard output without truncating cells.
 
-    Like any console sink it keeps no checkpoint, so after a restart it shows
-    the stream again from the source's starting point.
+    Every record passes through the query, but each task sends no more rows to the driver than
+    are printed, so a micro-batch may be of any size. Like any console sink it keeps no checkpoint,
+    so after a restart it shows the stream again from the source's starting point.
     """
-    writer = stream.writeStream.format("console").outputMode("append").option("truncate", False).option(
-        "numRows", num_rows
-    )
-    return _with_trigger(writer, trigger).start()
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        # Spark's own console format gathers all rows of the micro-batch in the driver before it prints the first ones.
+        # One row more than is printed lets show() say that there are others.
+        first = batch.withColumn("_place", F.monotonically_increasing_id()).orderBy("_place").limit(num_rows + 1).drop("_place")
+        line = "-" * 43
+        print(f"{line}\nBatch: {batch_id}\n{line}")
+        first.show(num_rows, truncate=False)
+
+    return _with_trigger(stream.writeStream.outputMode("append").foreachBatch(show), trigger).start()
 
 
 def topic_sink(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, *,
