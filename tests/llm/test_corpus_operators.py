@@ -9,12 +9,12 @@ import zlib
 
 import pytest
 
-pytest.importorskip("numpy")
+np = pytest.importorskip("numpy")
 
 from pyspark.sql import functions as F
 
 from ticketflow.llm.chat_format import format_chats
-from ticketflow.llm.decontamination import find_leaks, remove_leaks
+from ticketflow.llm.decontamination import find_leaks, item_indexes, remove_leaks
 from ticketflow.llm.exact_dedup import exact_duplicates
 from ticketflow.llm.jobs import URL_RULES
 from ticketflow.llm.language import identify_language, learn_profiles
@@ -259,6 +259,29 @@ def test_leaks_are_found_and_clean_documents_stay(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 == find_leaks(docs.limit(0), benchmark).count()
 
 
+def test_every_document_shapes_the_latent_space(spark):
+    names, draw = [f"word{i}" for i in range(160)], random.Random(7)
+    benchmark = spark.createDataFrame([(i, " ".join(names[i * 20 : i * 20 + 20])) for i in range(8)], "item_id long, text string")
+    texts = [" ".join(draw.sample(names, 60)) for _ in range(20_000)]
+
+    def space(changed=None):
+        # A text that is read backwards has the same words, but others of them share a passage.
+        rows = [(i, " ".join(reversed(t.split())) if i == changed else t) for i, t in enumerate(texts)]
+        return next(item_indexes(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)).latent
+
+    first = space()
+    assert np.array_equal(first, space())
+    for i in (0, 1, 2):
+        assert not np.array_equal(first, space(i))
+
+
+def test_language_profiles_hold_the_letters_of_every_document(spark):
+    letters = [chr(0x4E00 + i) for i in range(40)]
+    texts = letters + ["a"] * 8_000
+    profiles = learn_profiles(documents(spark, texts, ["x"] * len(texts)))
+    assert set(map(ord, letters)) <= set(profiles.grams.tolist())
+
+
 def test_paraphrases_need_the_answer_nearby(spark):
     question = prose(5, 30)
     changed = " ".join(w if i % 5 else "other" for i, w in enumerate(question.split()))

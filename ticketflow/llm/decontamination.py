@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketflow.llm.tables import RunTables, hash_share
+from ticketflow.llm.tables import RunTables
 from ticketflow.llm.words import ALPHANUMERIC, Words, run_hashes, slices
 
 #: A short passage has 5 cells of 4 words and begins at every cell, a long one has 10 and begins at every second.
@@ -29,8 +29,8 @@ CELL_WORDS, SHORT_CELLS, LONG_CELLS = 4, 5, 10
 LONG_ITEM_WORDS = 28
 #: Longer items are searched by parts of this many words at most.
 PART_WORDS = 40
-#: Dimensions of the latent space, and documents whose passages it is fitted on (with every benchmark item).
-DIMENSIONS, FIT_DOCUMENTS = 64, 4_000
+#: Dimensions of the latent space, those more that it is sought in, and the words of a passage that it is fitted on.
+DIMENSIONS, SPARE_DIMENSIONS, PASSAGE_WORDS = 64, 32, 40
 #: Least cosine of a passage and an item for their words to be compared.
 LEAST_COSINE = 0.7
 #: Benchmark items that are searched for at once; more are searched block by block.
@@ -230,11 +230,16 @@ def _common(places: dict[int, int], n: int, words: list[int]) -> int:
     return n - row.bit_count()
 
 
-def _fit(docs: DataFrame, sample: DataFrame, index: ItemIndex, documents: int) -> ItemIndex:
-    """Set the index's word weights from all documents, and its latent space from the sampled ones and the items."""
+def _fit(docs: DataFrame, index: ItemIndex, documents: int) -> ItemIndex:
+    """Set the index's word weights and its latent space from all documents and the items, in one pass over the documents."""
+    size = len(index.vocabulary)
+    # Few words need no smaller space than their own.
+    width = DIMENSIONS + SPARE_DIMENSIONS if size > DIMENSIONS + SPARE_DIMENSIONS else 0
+    start = np.random.default_rng(0).choice(np.array([-1, 1], np.int8), (width, size))
 
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, size = np.zeros(len(index.vocabulary), np.int64), len(index.vocabulary)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each word of the items, the documents with it and its row of the passages' Gram matrix times ``start``."""
+        count, product = np.zeros(size, np.int64), np.zeros((width, size))
         for batch in slices(batches, "text"):
             words = Words.of(batch.column("text"), ALPHANUMERIC)
             terms = index.terms(words.hashes)
@@ -246,52 +251,40 @@ def _fit(docs: DataFrame, sample: DataFrame, index: ItemIndex, documents: int) -
                 count += seen.reshape(-1, size).sum(axis=0)
             else:
                 count += np.bincount(np.unique(pairs) % size, minlength=size)
+            # Passages that follow each other, so that each word counts once.
+            first = np.concatenate([[0], np.cumsum(-(-words.counts // PASSAGE_WORDS))])
+            passage = (first[text] + (np.arange(len(text)) - words.first[text]) // PASSAGE_WORDS)[terms >= 0]
+            terms = terms[terms >= 0]
+            for signs, total in zip(start, product):
+                total += np.bincount(terms, np.bincount(passage, signs[terms], first[-1])[passage], size)
         found = np.flatnonzero(count)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count[found])], ["term", "documents"])
-
-    # One row for each word of the items at most.
-    counts = docs.mapInArrow(frequencies, "term long, documents long").groupBy("term").agg(F.sum("documents")).collect()
-    held = np.zeros(len(index.vocabulary))
-    held[[r[0] for r in counts]] = [r[1] for r in counts]
+        yield pa.RecordBatch.from_arrays([pa.array(column[found]) for column in (np.arange(size), count, *product)], names)
+
+    names = ["term", "documents", *(f"p{i}" for i in range(width))]
+    rows = docs.mapInArrow(read, ", ".join(f"{name} {'long' if i < 2 else 'double'}" for i, name in enumerate(names)))
+    # One row for each word of the items at most. The sums are of whole numbers, so their order doesn't matter.
+    sums = rows.groupBy("term").agg(*(F.sum(name).alias(name) for name in names[1:])).toArrow()
+    found, held, product = sums["term"].to_numpy(), np.zeros(size), np.zeros((size, width))
+    held[found] = sums["documents"].to_numpy()
     index.weights = np.log((documents + 1) / (held + 1) + 1).astype(np.float32)
-
-    def product(basis: np.ndarray) -> np.ndarray:
-        """The passages' Gram matrix times ``basis``, summed over the tasks of the sample."""
-
-        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(basis.shape)
-            for batch in slices(batches, "text"):
-                words = Words.of(batch.column("text"), ALPHANUMERIC)
-                _, sums, first, terms = index.passages(words, (index.weights[:, None] * basis).astype(np.float32))
-                cell = index.places(words, first) // CELL_WORDS
-                cell, terms = cell[terms >= 0], terms[terms >= 0]
-                order = np.argsort(terms, kind="stable")
-                opens = np.flatnonzero(np.diff(terms[order], prepend=-1))
-                if len(opens):
-                    total[terms[order][opens]] += np.add.reduceat(sums[cell[order]], opens, axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
-
-        parts = sample.coalesce(8).mapInArrow(part, "part binary").collect()
-        corpus = sum((np.frombuffer(r[0]).reshape(basis.shape) for r in parts), np.zeros(basis.shape)) * index.weights[:, None]
-        items = np.zeros(basis.shape)
-        for terms, total in zip(index.items, _sums(index.weights[:, None] * basis, index.items)):
-            np.add.at(items, terms, total)
-        items *= index.weights[:, None]
-        # Items and corpus count alike, so the space has room for both.
-        return corpus / max(np.linalg.norm(corpus), 1e-9) + items / max(np.linalg.norm(items), 1e-9)
-
-    if len(index.vocabulary) <= DIMENSIONS:  # few words need no smaller space than their own
+    weights = index.weights[:, None].astype(float)
+    if not width:
         index.set_latent(np.diag(index.weights))
         return index
-    width = min(len(index.vocabulary), DIMENSIONS + 16)
-    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(index.vocabulary), width)))[0]
-    for _ in range(2):
-        basis = np.linalg.qr(product(basis))[0]
-    image = product(basis)
-    values, turn = np.linalg.eigh((basis.T @ image + image.T @ basis) / 2)
-    top = np.argsort(-values)[:DIMENSIONS]
-    scale = np.sqrt(np.maximum(values[top], values[top[0]] * 1e-6))
-    index.set_latent((index.weights[:, None] * (basis @ turn[:, top]) / scale).astype(np.float32))
+    for i in range(width):
+        product[found, i] = sums[f"p{i}"].to_numpy()
+    items = np.zeros((size, width))
+    for terms, total in zip(index.items, _sums(start.T, index.items)):
+        np.add.at(items, terms, total)
+    # Items and corpus count alike, so the space has room for both.
+    image = weights * (product / max(np.linalg.norm(weights * product), 1e-9) + items / max(np.linalg.norm(weights * items), 1e-9))
+    # The leading directions of the weighted matrix, from its product with start / weights (Nystroem's method).
+    core = (start / weights.T) @ image
+    values, turn = np.linalg.eigh((core + core.T) / 2)
+    kept = values > values[-1] * 1e-9
+    basis, roots, _ = np.linalg.svd(image @ (turn[:, kept] / np.sqrt(values[kept])), full_matrices=False)
+    basis, roots = basis[:, :DIMENSIONS], roots[:DIMENSIONS]
+    index.set_latent((weights * basis / np.maximum(roots, roots[0] * 1e-3)).astype(np.float32))
     return index
 
 
@@ -316,8 +309,6 @@ def item_indexes(
     blocks = items.count() // ITEM_BLOCK + 1
     items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
     documents = texts.count()
-    share = min(1.0, FIT_DOCUMENTS / max(1, documents))
-    sample = RunTables(docs.sparkSession, "decontamination").save(texts.where(hash_share("id") < share), "sample")
     for block in range(blocks):
         rows = sorted(map(tuple, items.where(F.col("block") == block).drop("block").collect()), key=repr)
         counts = Words.of(pa.array([r[1] for r in rows], pa.string()), ALPHANUMERIC).counts
@@ -325,7 +316,7 @@ def item_indexes(
             yield ShortItems(*map(list, zip(*short)))
         if rows := [r for r, n in zip(rows, counts) if n >= least_words]:
             index = ItemIndex(*map(list, zip(*rows)), least_share, verbatim_share)
-            yield _fit(texts, sample, index, documents)
+            yield _fit(texts, index, documents)
 
 
 def find_leaks(

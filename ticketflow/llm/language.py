@@ -16,13 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketflow.llm.tables import bounded_sample
 from ticketflow.llm.words import slices
 
 #: N-grams (of one to three letters) in a profile.
 PROFILE_SIZE = 400
-#: Labelled documents of each language that profiles are learnt from, at most.
-FIT_DOCUMENTS = 3_000
 UNKNOWN = "und"
 
 _letters: list[np.ndarray] = []
@@ -84,16 +81,14 @@ def learn_profiles(
     labelled: DataFrame,
     text_column: str = "text",
     language_column: str = "lang",
-    id_column: str = "doc_id",
     size: int = PROFILE_SIZE,
-    documents: int = FIT_DOCUMENTS,
 ) -> LanguageProfiles:
-    """Learn a profile for each non-null language from at most about ``documents`` of its documents.
+    """Learn a profile for each non-null language from all of its documents.
 
     Rows without a text or a language are left out. The result holds ``size``
     n-grams for each language.
     """
-    rows = labelled.select(F.col(id_column).alias("id"), F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
+    rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
     rows = rows.where("lang is not null and text is not null")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +100,7 @@ def learn_profiles(
                     [pa.array([language] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "count"]
                 )
 
-    sample = bounded_sample(rows, "id", "lang", documents).select("lang", "text")
-    totals = sample.mapInArrow(count, "lang string, gram long, count long").groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    totals = rows.mapInArrow(count, "lang string, gram long, count long").groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
     profiles: dict[str, list[int]] = {}
     for language, gram, _ in sorted(totals.select("lang", "gram", rank.alias("rank")).where(F.col("rank") <= size).collect(), key=lambda r: (r[0], r[2])):
