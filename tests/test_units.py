@@ -113,6 +113,15 @@ def test_parsed_members_are_exact(spark):
     assert {r.payload_kind for r in parse.parse_messages(messages(spark, bad)).collect()} == {"malformed"}
 
 
+def test_text_that_looks_like_a_decimal_member_leaves_the_payload_as_it_is(spark):
+    # Made-up payloads: a colon before a number within text, beside whole numbers and nested members.
+    texts = ["ratio:3.5", "at :1e5, then: -2.50", 'he wrote "x":7.0', "10:15:50.47"]
+    payloads = [json.dumps({"request": text, "customer_id": 7, "priority": {"a": [1, "2:3.0"]}}) for text in texts]
+    rows = parse.parse_messages(messages(spark, payloads)).orderBy("offset").collect()
+    assert [r.request for r in rows] == texts
+    assert {(r.customer_id, r.priority) for r in rows} == {("7", '{"a":[1,"2:3.0"]}')}
+
+
 def test_only_payloads_with_decimal_numbers_are_rewritten(spark):
     payloads = ['{"created_at": "2026-03-01T10:15:50.470000+00:00", "request": "x"}', '{"priority": 3, "a": ["1.5"]}', '{"a": 1.5}', '{"a" :[1, 2e3]}']
     rows = messages(spark, payloads).orderBy("offset").select(F.col("value").cast("string").rlike(_MAYBE_DECIMAL).alias("rewritten"))

@@ -28,8 +28,9 @@ _JSON_OPTIONS = {
 }
 
 # A number with a fraction or exponent, as a member or list element. It may also match inside a string, but
-# not in a time such as 10:15:50.47, as a member's colon stands behind a quote.
-_MAYBE_DECIMAL = r'(?:"[ \t\r\n]*:|[,\[])[ \t\r\n]*-?[0-9]+[.eE]'
+# not in a time such as 10:15:50.47, as a member's colon never stands behind a digit. Every payload is searched,
+# so the pattern begins with one set of characters: alternatives, or quotes, would be tried at many more places.
+_MAYBE_DECIMAL = r"[:,\[](?<![0-9]:)[ \t\r\n]*+-?+[0-9]++[.eE]"
 # From the end of the last match: anything but numbers, strings as a whole, then a number that is a value.
 _NEXT_NUMBER = (
     r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
